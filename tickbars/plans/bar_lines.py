@@ -17,6 +17,7 @@ from tickbars.functions.times import format_time, width_micros
 from tickbars.operators.bars import BAR_VALUES, rebar
 from tickbars.operators.guards import require_valid
 from tickbars.plans.common import output_folder, read_table
+from tickbars.plans.sql_parts import bar_csv_lines, bar_json_lines, rebar_sql
 from tickbars.sinks.bars import write_json_lines
 from tickbars.sources.bar_files import parse_bars
 from tickbars.sources.lines import line_order
@@ -89,3 +90,13 @@ def multi_level(lines: DataFrame, file_type: str, widths: Sequence[float]) -> Da
 def rebar_multi_level(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute bar CSV lines rolled up to 5-minute, hourly and daily bars in one job."""
     return multi_level(read_table(spark, folder, "bar_csv_lines"), "csv", [300, 3600, 86400])
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+_CSV_BARS = bar_csv_lines("bar_csv_lines")
+FIVE_MINUTE_FROM_CSV_BARS_SQL = rebar_sql(_CSV_BARS, 300)
+HOURLY_FROM_JSON_BARS_SQL = rebar_sql(bar_json_lines("bar_json_lines"), 3600)
+MULTI_LEVEL_FROM_CSV_BARS_SQL = " UNION ALL ".join(
+    f"SELECT CAST({w} AS BIGINT) AS width_seconds, * FROM ({rebar_sql(_CSV_BARS, w)})" for w in (300, 3600, 86400)
+)

@@ -17,6 +17,7 @@ from tickbars.functions.aggregates import mid_price
 from tickbars.operators.bars import BAR_VALUES, multi_width_bars as _multi_width, ohlcv, window_bars
 from tickbars.operators.tables import read_bars, upsert
 from tickbars.plans.common import output_folder, read_table
+from tickbars.plans.sql_parts import bar_aggs, bucket_us, tick_bars
 from tickbars.sinks.bars import bar_text_frame, write_json_lines, write_partitioned
 
 WIDTH = 300
@@ -114,3 +115,31 @@ def bars_to_json_files(spark: SparkSession, folder: str) -> DataFrame:
     write_json_lines(bars, out)
     schema = "timestamp string, open double, high double, low double, close double, volume bigint, symbol string"
     return spark.read.schema(schema).option("allowNonNumericNumbers", "true").json(out)
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+
+def _quote_ticks(price: str) -> str:
+    return f"SELECT symbol, quote_id, epoch_us(ts) AS us, {price} AS price FROM quotes WHERE ({price}) IS NOT NULL"
+
+
+QUOTE_BARS_BY_SYMBOL_SQL = tick_bars(_quote_ticks("ask"), 300, "price", "symbol", "quote_id")
+QUOTE_BARS_POOLED_SQL = tick_bars(_quote_ticks("ask"), 300, "price", "", "quote_id")
+BID_BARS_BY_SYMBOL_SQL = tick_bars(_quote_ticks("bid"), 300, "price", "symbol", "quote_id")
+MID_BARS_BY_SYMBOL_SQL = tick_bars(_quote_ticks("(ask + bid) / 2"), 300, "price", "symbol", "quote_id")
+WEEKLY_BARS_BY_SYMBOL_SQL = tick_bars(_quote_ticks("ask"), 604800, "price", "symbol", "quote_id")
+SEVEN_MINUTE_BARS_BY_SYMBOL_SQL = tick_bars(_quote_ticks("ask"), 420, "price", "symbol", "quote_id")
+WINDOW_BARS_EPOCH_LABEL_SQL = (
+    f"SELECT symbol, CAST({bucket_us('us', 300)} AS DOUBLE) / 1e6 AS timestamp, "
+    f"{bar_aggs('price', 'quote_id')}, count(*) AS volume FROM ({_quote_ticks('ask')}) GROUP BY ALL"
+)
+MULTI_WIDTH_BARS_SQL = " UNION ALL ".join(
+    f"SELECT CAST({w} AS BIGINT) AS width_seconds, * FROM ({tick_bars(_quote_ticks('ask'), w, 'price', 'symbol', 'quote_id')})"
+    for w in (60, 300, 900, 3600, 14400, 86400)
+)
+DAILY_PARTITIONED_BARS_SQL = f"SELECT *, CAST(bar_start AS DATE) AS bar_date FROM ({QUOTE_BARS_BY_SYMBOL_SQL})"
+BAR_TEXT_BY_SYMBOL_SQL = (
+    "SELECT strftime(bar_start, '%Y-%m-%d %H:%M:%S') AS timestamp, open, high, low, close, volume, symbol "
+    f"FROM ({QUOTE_BARS_BY_SYMBOL_SQL})"
+)

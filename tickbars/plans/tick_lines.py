@@ -18,6 +18,7 @@ from tickbars.functions.times import format_time
 from tickbars.operators.bars import BAR_VALUES, ohlcv
 from tickbars.operators.guards import invalid_rows, require_valid, valid_rows, verdicts
 from tickbars.plans.common import output_folder, read_table
+from tickbars.plans.sql_parts import csv_tick_lines, json_tick_lines, tick_bars
 from tickbars.sinks.bars import bar_text_frame, read_dict_lines, write_dict_lines, write_json_lines
 from tickbars.sources.lines import line_order
 from tickbars.sources.ticks import csv_ticks, json_ticks, parse_ticks
@@ -214,3 +215,47 @@ def file_by_file_csv_runs(spark: SparkSession, folder: str) -> DataFrame:
     return bars.select(
         format_time("bar_start").alias("timestamp"), *BAR_VALUES, "symbol", "file_name"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+
+def _text_bars(sql: str, instrument: str | None) -> str:
+    sym = f", {instrument}" if instrument else ""
+    return f"SELECT strftime(bar_start, '%Y-%m-%d %H:%M:%S') AS timestamp, open, high, low, close, volume{sym} FROM ({sql})"
+
+
+def _valid_bars(parsed: str, instrument: str | None, group_extra: str = "", order: str = "file_name, line_no") -> str:
+    sym = f"{instrument}, " if instrument else ""
+    src = f"SELECT {sym}{group_extra}file_name, line_no, us, ask AS price FROM ({parsed}) WHERE reason IS NULL"
+    group = ", ".join(c for c in [instrument or "", group_extra.rstrip(", ")] if c)
+    return tick_bars(src, WIDTH, "price", group, order)
+
+
+_PAIR = csv_tick_lines("pair_csv_lines", 4)
+_FEED_CSV = csv_tick_lines("feed_csv_lines", 5)
+_FEED_JSON = json_tick_lines("feed_json_lines", "symbol")
+
+ONE_SERIES_CSV_BARS_SQL = _text_bars(_valid_bars(_PAIR, None), None)
+NEW_YORK_TIME_CSV_BARS_SQL = _text_bars(_valid_bars(csv_tick_lines("pair_csv_lines", 4, "America/New_York"), None), None)
+PAIR_TICK_TABLE_SQL = f"SELECT file_name, line_no, make_timestamp(us) AS ts, ask, bid, volume FROM ({_PAIR})"
+CSV_LINE_VERDICTS_SQL = f"SELECT file_name, line_no, reason IS NULL AS valid, reason FROM ({_FEED_CSV})"
+JSON_LINE_VERDICTS_SQL = f"SELECT file_name, line_no, reason IS NULL AS valid, reason FROM ({_FEED_JSON})"
+CSV_VALID_LINE_BARS_SQL = _text_bars(_valid_bars(_FEED_CSV, "symbol"), "symbol")
+JSON_VALID_LINE_BARS_SQL = _text_bars(_valid_bars(_FEED_JSON, "symbol"), "symbol")
+CSV_FEED_TICK_TABLE_SQL = (
+    f"SELECT file_name, line_no, make_timestamp(us) AS ts, ask, bid, volume, symbol FROM ({_FEED_CSV}) WHERE reason IS NULL"
+)
+JSON_FEED_TICK_TABLE_SQL = (
+    f"SELECT file_name, line_no, make_timestamp(us) AS ts, ask, bid, volume, symbol FROM ({_FEED_JSON}) WHERE reason IS NULL"
+)
+INVALID_LINES_PER_FILE_SQL = f"""
+    SELECT 'feed_csv_lines' AS source, file_name, reason, count(*) AS lines FROM ({_FEED_CSV}) WHERE reason IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT 'feed_json_lines' AS source, file_name, reason, count(*) AS lines FROM ({_FEED_JSON}) WHERE reason IS NOT NULL GROUP BY ALL"""
+PASSING_FILE_BARS_SQL = f"""
+    SELECT strftime(bar_start, '%Y-%m-%d %H:%M:%S') AS timestamp, open, high, low, close, volume, symbol, file_name
+    FROM ({tick_bars(
+        f"SELECT symbol, file_name, line_no, us, ask AS price FROM ({_FEED_CSV}) "
+        f"WHERE file_name NOT IN (SELECT file_name FROM ({_FEED_CSV}) WHERE reason IS NOT NULL)",
+        WIDTH, "price", "symbol, file_name", "line_no")})"""
