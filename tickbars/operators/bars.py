@@ -31,6 +31,7 @@ from tickbars.functions.aggregates import (
     tie_keys,
 )
 from tickbars.functions.times import bucket_start_micros, epoch_micros, width_micros
+from tickbars.storage import new_folder
 
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
 _BUCKET = "_bucket_us"
@@ -82,6 +83,9 @@ def ohlcv(
     p = price_column(price)
     t = F.col(time)
     priced = ticks.where(t.isNotNull() & p.isNotNull())
+    outer = _outer_sequence(priced, seq)
+    if outer and not keys:
+        return _two_level(priced, width, time, p, inst, outer, seq[-1], label)
     okey, ckey = tie_keys(priced, time, seq)
     aggs = [
         open_price(p, okey).alias("open"),
@@ -99,6 +103,51 @@ def ohlcv(
     return grouped.agg(*aggs).select(*out)
 
 
+def _outer_sequence(df: DataFrame, seq) -> list[str]:
+    """Leading sequence columns when ``seq`` is (names..., integral column), else []."""
+    if seq is None or isinstance(seq, (str, Column)) or len(seq) < 2:
+        return []
+    if not all(isinstance(c, str) for c in seq):
+        return []
+    last = df.schema[seq[-1]].dataType.typeName()
+    return list(seq[:-1]) if last in ("long", "integer", "short", "byte") else []
+
+
+def _two_level(ticks: DataFrame, width: float, time: str, p: Column, inst: list[str], outer: list[str], inner: str, label: str) -> DataFrame:
+    """Bars whose tie order is (time, outer..., inner) with an integral ``inner``.
+
+    Level one groups by the series, the outer sequence columns (for example
+    the file) and the bucket, with the packed (time, inner) key: a hash
+    aggregate with map-side partial aggregation over the raw ticks.  Level
+    two merges those partial bars per series and bucket; within one outer
+    value the level-one bar already holds the winner, so ties between
+    partial bars are decided by (time, outer...).  Only this small merge uses
+    a struct key.
+    """
+    okey, ckey = tie_keys(ticks, time, inner)
+    t_us = epoch_micros(F.col(time))
+    part = ticks.groupBy(*[F.col(c) for c in inst + outer], bucket_start_micros(F.col(time), width).alias(_BUCKET)).agg(
+        open_price(p, okey).alias("open"),
+        high_price(p).alias("high"),
+        low_price(p).alias("low"),
+        close_price(p, ckey).alias("close"),
+        tick_volume().alias("volume"),
+        F.min(t_us).alias("_first_us"),
+        F.max(t_us).alias("_last_us"),
+    )
+    rest = [F.col(c) for c in outer]
+    first = F.struct(F.col("_first_us"), *rest)
+    last = F.struct(-F.col("_last_us"), *rest)
+    merged = part.groupBy(*[F.col(c) for c in inst], _BUCKET).agg(
+        F.min_by("open", first).alias("open"),
+        high_price(F.col("high")).alias("high"),
+        F.min("low").alias("low"),
+        F.min_by("close", last).alias("close"),
+        F.sum("volume").cast("bigint").alias("volume"),
+    )
+    return merged.select(*inst, F.timestamp_micros(F.col(_BUCKET)).alias(label), *BAR_VALUES)
+
+
 def rebar(
     bars: DataFrame,
     width: float,
@@ -161,20 +210,32 @@ def multi_width_bars(
     seq: str | Column | Sequence[str | Column] | None = None,
     label: str = "bar_start",
     width_column: str = "width_seconds",
+    method: str = "single_pass",
 ) -> DataFrame:
     """Bars at several widths from one scan of the ticks.
 
-    The narrowest width is aggregated from the ticks; every wider width is
-    rolled up from the widest narrower width that divides it (a cascade of
-    small aggregations over partial bars), falling back to the ticks when no
-    narrower width divides it.  Rows carry ``width_column`` (BIGINT seconds
-    when whole, else DOUBLE).
+    Rows carry ``width_column`` (BIGINT seconds when whole, else DOUBLE).
+
+    * ``single_pass`` (default): each tick is paired with every width and one
+      aggregation keyed by (width, series, bucket) builds all bars: one scan,
+      one exchange, map-side partial aggregation; map-side work grows with
+      the number of widths.
+    * ``cascade``: the narrowest width comes from the ticks and each wider
+      width is rolled up from the widest narrower width dividing it; levels
+      that feed others are written once under the shared folder.  Map-side
+      work on the ticks is done once, which suits many widths.
     """
     ws = sorted({float(w) for w in widths})
     if not ws:
         raise ValueError("no bar widths given")
     us = {w: width_micros(w) for w in ws}
     whole = all(u % 1_000_000 == 0 for u in us.values())
+    inst = _names(instrument)
+    if method == "single_pass":
+        return _single_pass(ticks, ws, us, whole, time, price, inst, seq, label, width_column)
+    if method != "cascade":
+        raise ValueError(f"method must be single_pass or cascade, got {method!r}")
+    bases = {v for v in ws if any(w != v and us[w] % us[v] == 0 for w in ws)}
     built: dict[float, DataFrame] = {}
     for w in ws:
         base = max((v for v in built if us[w] % us[v] == 0), default=None)
@@ -182,16 +243,58 @@ def multi_width_bars(
             built[w] = ohlcv(ticks, w, time=time, price=price, instrument=instrument, seq=seq, label=label, keys=True)
         else:
             built[w] = rebar(built[base], w, time=label, instrument=instrument, keys=True)
+        if w in bases:
+            built[w] = checkpointed(built[w])
     parts = []
     for w in ws:
         wcol = F.lit(int(us[w] // 1_000_000)).cast("bigint") if whole else F.lit(us[w] / 1e6)
-        parts.append(built[w].select(wcol.alias(width_column), *_names(instrument), label, *BAR_VALUES))
+        parts.append(built[w].select(wcol.alias(width_column), *inst, label, *BAR_VALUES))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _single_pass(ticks, ws, us, whole, time, price, inst, seq, label, width_column) -> DataFrame:
+    _check_names(inst, label)
+    p = price_column(price)
+    t = F.col(time)
+    priced = ticks.where(t.isNotNull() & p.isNotNull())
+    okey, ckey = tie_keys(priced, time, seq)
+    t_us = epoch_micros(t)
+    paired = priced.select(
+        *[F.col(c) for c in inst],
+        p.alias("_price"),
+        okey.alias("_okey"),
+        ckey.alias("_ckey"),
+        t_us.alias("_us"),
+        F.explode(F.array(*[F.lit(us[w]) for w in ws])).alias("_w_us"),
+    )
+    wcol = (F.col("_w_us") / F.lit(1_000_000)).cast("bigint") if whole else F.col("_w_us") / F.lit(1e6)
+    price_col = F.col("_price")
+    bars = paired.groupBy(
+        wcol.alias(width_column), *[F.col(c) for c in inst], (F.col("_us") - F.pmod("_us", "_w_us")).alias(_BUCKET)
+    ).agg(
+        open_price(price_col, F.col("_okey")).alias("open"),
+        high_price(price_col).alias("high"),
+        low_price(price_col).alias("low"),
+        close_price(price_col, F.col("_ckey")).alias("close"),
+        tick_volume().alias("volume"),
+    )
+    return bars.select(width_column, *inst, F.timestamp_micros(F.col(_BUCKET)).alias(label), *BAR_VALUES)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the session's shared folder and read back.
+
+    Cuts the lineage: later plans read the written bars instead of
+    recomputing them (one job, unlike an RDD checkpoint, which computes twice).
+    """
+    path = new_folder(df.sparkSession, "level")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def tumbling_window(ticks: DataFrame, width: float, *, time: str = "ts", column: str = "window") -> DataFrame:
     """Assign each tick its fixed event-time window ``[start, start + width)``, epoch aligned."""
     w_us = width_micros(width)
