@@ -62,6 +62,7 @@ def ohlcv(
     seq: str | Column | Sequence[str | Column] | None = None,
     label: str = "bar_start",
     keys: bool = False,
+    skip_unpriced: bool = True,
 ) -> DataFrame:
     """OHLCV bars of ``width`` seconds.
 
@@ -76,13 +77,15 @@ def ohlcv(
       open and close.
     * ``keys``: also return the open and close tie keys, which makes the bars
       mergeable (``rebar``, keyed-table upserts).
+    * ``skip_unpriced``: drop ticks without time or price first.  Input that
+      is known complete (a strictly validated frame) can skip the filter.
     """
     w_us = width_micros(width)
     inst = _names(instrument)
     _check_names(inst, label)
     p = price_column(price)
     t = F.col(time)
-    priced = ticks.where(t.isNotNull() & p.isNotNull())
+    priced = ticks.where(t.isNotNull() & p.isNotNull()) if skip_unpriced else ticks
     outer = _outer_sequence(priced, seq)
     if outer and not keys:
         return _two_level(priced, width, time, p, inst, outer, seq[-1], label)

@@ -38,7 +38,7 @@ def strict_bars(
 ) -> DataFrame:
     """Bars as text rows; any invalid line fails the job that consumes them."""
     parsed = require_valid(parse_ticks(lines, file_type, instrument, source_tz), ["ts", "ask"])
-    bars = ohlcv(parsed, width, instrument=instrument, seq=line_order(lines))
+    bars = ohlcv(parsed, width, instrument=instrument, seq=line_order(lines), skip_unpriced=False)
     return bar_text_frame(bars, instrument=instrument)
 
 

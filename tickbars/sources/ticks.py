@@ -27,7 +27,6 @@ from tickbars.functions.checks import (
     NUMBER_FIELDS,
     SYMBOL_MISSING,
     TIMESTAMP,
-    csv_fields,
     first_failure,
     is_json_object,
     number,
@@ -36,48 +35,59 @@ from tickbars.functions.checks import (
 
 REASON = "reason"
 _CORRUPT = "_corrupt_record"
+_SPLIT = "_fields"
 
 
 def csv_ticks(lines: DataFrame, instrument: str | None = None, source_tz: str = "UTC") -> DataFrame:
-    """Parse headerless CSV tick lines; ``instrument`` names a fifth field."""
+    """Parse headerless CSV tick lines; ``instrument`` names a fifth field.
+
+    The parse is staged (split once, parse each field once, then the checks
+    over the parsed values) so no expression is evaluated twice per line.
+    """
     n = 5 if instrument else 4
-    count, fields = csv_fields(F.col("line"), n)
-    ts = tick_time(fields[0], source_tz)
-    nums = {name: number(fields[i + 1]) for i, name in enumerate(NUMBER_FIELDS)}
-    checks = [(FIELD_COUNT, count == F.lit(n)), (TIMESTAMP, ts.isNotNull())]
-    checks += [(name, nums[name].isNotNull()) for name in NUMBER_FIELDS]
-    typed = {"ts": ts, **nums}
+    parts = F.col(_SPLIT)
+    staged = lines.withColumn(_SPLIT, F.split(F.col("line"), ",", -1))
+    fields = {"_n": F.size(parts), "ts": tick_time(F.get(parts, 0), source_tz)}
+    fields.update({name: number(F.get(parts, i + 1)) for i, name in enumerate(NUMBER_FIELDS)})
     if instrument:
-        typed[instrument] = fields[4]
-    typed[REASON] = first_failure(checks)
-    return lines.withColumns(typed)
+        fields[instrument] = F.get(parts, 4)
+    staged = staged.withColumns(fields)
+    checks = [(FIELD_COUNT, F.col("_n") == F.lit(n)), (TIMESTAMP, F.col("ts").isNotNull())]
+    checks += [(name, F.col(name).isNotNull()) for name in NUMBER_FIELDS]
+    return staged.withColumn(REASON, first_failure(checks)).drop(_SPLIT, "_n")
 
 
 def json_ticks(lines: DataFrame, instrument: str | None = None, source_tz: str = "UTC") -> DataFrame:
-    """Parse JSON-lines ticks; ``instrument`` names the key of the series."""
+    """Parse JSON-lines ticks; ``instrument`` names the key of the series.
+
+    One ``from_json`` per line into a struct; fields and checks read the struct.
+    """
     fields = ["`timestamp` string", "ask string", "bid string", "volume string"]
     if instrument:
         fields.append(f"`{instrument}` variant")
     fields.append(f"{_CORRUPT} string")
     parsed = F.from_json(F.col("line"), ", ".join(fields), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     tmp = "_tick_json"
-    df = lines.withColumn(tmp, parsed)
+    staged = lines.withColumn(tmp, parsed)
 
     def j(key: str):
         return F.col(f"{tmp}.`{key}`")
 
-    ts = tick_time(j("timestamp"), source_tz)
-    nums = {name: number(j(name)) for name in NUMBER_FIELDS}
     ok_json = j(_CORRUPT).isNull() & F.col(tmp).isNotNull()
-    checks = [(NOT_JSON, is_json_object(F.col("line"), F.when(ok_json, F.lit(None)).otherwise(F.lit("x"))))]
-    checks += [(TIMESTAMP, ts.isNotNull())]
-    checks += [(name, nums[name].isNotNull()) for name in NUMBER_FIELDS]
-    typed = {"ts": ts, **nums}
+    typed = {
+        "_obj": is_json_object(F.col("line"), F.when(ok_json, F.lit(None)).otherwise(F.lit("x"))),
+        "ts": tick_time(j("timestamp"), source_tz),
+        **{name: number(j(name)) for name in NUMBER_FIELDS},
+    }
     if instrument:
-        checks.append((SYMBOL_MISSING, j(instrument).isNotNull()))
+        typed["_has_symbol"] = j(instrument).isNotNull()
         typed[instrument] = F.variant_get(j(instrument), "$", "string")
-    typed[REASON] = first_failure(checks)
-    return df.withColumns(typed).drop(tmp)
+    staged = staged.withColumns(typed).drop(tmp)
+    checks = [(NOT_JSON, F.col("_obj")), (TIMESTAMP, F.col("ts").isNotNull())]
+    checks += [(name, F.col(name).isNotNull()) for name in NUMBER_FIELDS]
+    if instrument:
+        checks.append((SYMBOL_MISSING, F.col("_has_symbol")))
+    return staged.withColumn(REASON, first_failure(checks)).drop("_obj", "_has_symbol")
 
 
 def parse_ticks(lines: DataFrame, file_type: str, instrument: str | None = None, source_tz: str = "UTC") -> DataFrame:
