@@ -6,6 +6,7 @@ and ``sf0.1``; tests that need the tables fail without it.
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -45,7 +46,11 @@ def tmp(tmp_path) -> str:
     return str(tmp_path)
 
 
+def _plain(v):
+    return "NaN" if isinstance(v, float) and math.isnan(v) else v
+
+
 def rows(df, order=None):
-    """Collected rows as plain tuples, sorted for order-free comparison."""
-    out = [tuple(r) for r in df.collect()]
+    """Collected rows as plain tuples (NaN as the text NaN), sorted for order-free comparison."""
+    out = [tuple(_plain(v) for v in r) for r in df.collect()]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
