@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["quotes", "pair_csv_lines", "feed_csv_lines", "feed_json_lines", "bar_csv_lines", "bar_json_lines"]
+TABLES = ["events", "quotes", "pair_csv_lines", "feed_csv_lines", "feed_json_lines", "bar_csv_lines", "bar_json_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -83,6 +83,7 @@ def ohlcv(
     w_us = width_micros(width)
     inst = _names(instrument)
     _check_names(inst, label)
+    ticks = as_instants(ticks, time)
     p = price_column(price)
     t = F.col(time)
     priced = ticks.where(t.isNotNull() & p.isNotNull()) if skip_unpriced else ticks
@@ -106,6 +107,13 @@ def ohlcv(
     return grouped.agg(*aggs).select(*out)
 
 
+def as_instants(df: DataFrame, time: str) -> DataFrame:
+    """Cast a TIMESTAMP_NTZ ``time`` column to TIMESTAMP (wall time read in the session zone, UTC in jobs)."""
+    if dict(df.dtypes).get(time) == "timestamp_ntz":
+        return df.withColumn(time, F.col(time).cast("timestamp"))
+    return df
+
+
 def _outer_sequence(df: DataFrame, seq) -> list[str]:
     """Leading sequence columns when ``seq`` is (names..., integral column), else []."""
     if seq is None or isinstance(seq, (str, Column)) or len(seq) < 2:

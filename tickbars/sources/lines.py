@@ -11,7 +11,8 @@ A *line frame* has ``file_name STRING, line STRING`` and a position:
 ``line_order`` returns the right sequence columns for either form.
 
 Plain and Hadoop-compressed files (``.gz``, ``.bz2``, ``.deflate``, ...) are
-read by Spark's text scan, which splits plain files across tasks.  A codec
+read by Spark's text scan, which splits plain files across tasks; lines end
+at ``\n``, ``\r\n`` or ``\r``.  A codec
 named by the caller is applied to every file whatever its extension; those
 files are decompressed in executors (``binaryFile`` + ``mapInArrow``), one
 whole file per task, so each must fit in a task's memory (and under 2 GiB).
@@ -80,7 +81,7 @@ def read_lines(
     path_list = [paths] if isinstance(paths, str) else list(paths)
     if codec is not None and codec not in UNCOMPRESSED:
         return _read_forced(spark, path_list, codec)
-    df = spark.read.option("lineSep", "\n").text(path_list)
+    df = spark.read.text(path_list)
     df = df.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),

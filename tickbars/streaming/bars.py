@@ -111,7 +111,7 @@ def upsert_bars(
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """New text files landing in ``folder`` as a stream of ``file_name, split_start, line``."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder).select(
