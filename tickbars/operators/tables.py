@@ -58,24 +58,34 @@ def upsert(
     time: str = "bar_start",
     staging_root: str | None = None,
 ) -> None:
-    """Merge partial bars (``ohlcv(..., keys=True)``) into the keyed table at ``table``."""
+    """Merge partial bars (``ohlcv(..., keys=True)``) into the keyed table at ``table``.
+
+    The batch's partial bars are computed once and staged; the touched days
+    are read from the staged bars, the table's rows for those days are merged
+    with them, and the merged days replace the old ones.
+    """
     cols = [*keys, *BAR_VALUES, OPEN_KEY, CLOSE_KEY]
-    upd = updates.select(*cols).withColumn(DATE, F.to_date(F.col(time)))
+    staging = f"{(staging_root or table.rstrip('/') + '_staging').rstrip('/')}/batch-{batch_id}"
+    staged_updates, staged_merge = f"{staging}/updates", f"{staging}/merged"
+    staged = (
+        updates.select(*cols)
+        .withColumn(DATE, F.to_date(F.col(time)))
+        .withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
+    )
+    staged.write.mode("overwrite").parquet(staged_updates)
+    upd = spark.read.schema(staged.schema).parquet(staged_updates)
     days = sorted(r[0] for r in upd.select(DATE).distinct().collect())
-    if not days:
-        return
-    upd = upd.withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
-    if exists(spark, table):
-        current = spark.read.parquet(table).where(F.col(DATE).isin(days))
-        done = current.where(F.col(LAST_BATCH) >= batch_id).select(*keys)
-        upd = upd.join(done, _same_key(upd, done, keys), "left_anti")
-        both = current.select(*cols, DATE, LAST_BATCH).unionByName(upd)
-    else:
-        both = upd
-    merged = merge_partial_bars(both, [*keys, DATE])
-    staging = f"{(staging_root or table).rstrip('/')}/_staging/batch-{batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    write_partitioned(spark.read.parquet(staging), table, [DATE])
+    if days:
+        if exists(spark, table):
+            current = spark.read.parquet(table).where(F.col(DATE).isin(days))
+            done = current.where(F.col(LAST_BATCH) >= batch_id).select(*keys)
+            fresh = upd.join(done, _same_key(upd, done, keys), "left_anti")
+            both = current.select(*cols, DATE, LAST_BATCH).unionByName(fresh)
+        else:
+            both = upd
+        merged = merge_partial_bars(both, [*keys, DATE])
+        merged.write.mode("overwrite").parquet(staged_merge)
+        write_partitioned(spark.read.schema(merged.schema).parquet(staged_merge), table, [DATE])
     delete_own(spark, staging)
 
 
