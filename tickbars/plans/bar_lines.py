@@ -99,7 +99,7 @@ def rebar_multi_level(spark: SparkSession, folder: str) -> DataFrame:
     return multi_level(read_table(spark, folder, "bar_csv_lines"), "csv", [300, 3600, 86400])
 
 
-# Reference SQL (DuckDB, tables as views under their names) -----------------
+# Result SQL: the same result stated in DuckDB SQL (tables as views under their names) -----------------
 
 _CSV_BARS = bar_csv_lines("bar_csv_lines")
 FIVE_MINUTE_FROM_CSV_BARS_SQL = rebar_sql(_CSV_BARS, 300)

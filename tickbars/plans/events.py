@@ -22,7 +22,7 @@ def event_value_bars(spark: SparkSession, folder: str) -> DataFrame:
     return ohlcv(events, 300, time="ts", price="value", instrument="event_type", seq="event_id")
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Result SQL: the same result stated in DuckDB SQL (tables as views under their names).
 EVENT_VALUE_BARS_SQL = tick_bars(
     "SELECT event_type, event_id, epoch_us(ts) AS us, value AS price FROM events WHERE value IS NOT NULL AND ts IS NOT NULL",
     300,

@@ -117,7 +117,7 @@ def bars_to_json_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).option("allowNonNumericNumbers", "true").json(out)
 
 
-# Reference SQL (DuckDB, tables as views under their names) -----------------
+# Result SQL: the same result stated in DuckDB SQL (tables as views under their names) -----------------
 
 
 def _quote_ticks(price: str) -> str:

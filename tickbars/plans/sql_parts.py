@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that state what the jobs compute, for tests.
 
-Each plan module builds its reference SQL from these pieces as module-level
+Each plan module builds SQL that states its result from these pieces as module-level
 constants beside the job it describes.  The SQL reads the same tables,
 registered as views under their names.
 """

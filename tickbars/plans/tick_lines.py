@@ -217,7 +217,7 @@ def file_by_file_csv_runs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) -----------------
+# Result SQL: the same result stated in DuckDB SQL (tables as views under their names) -----------------
 
 
 def _text_bars(sql: str, instrument: str | None) -> str:
