@@ -49,7 +49,8 @@ TIED_CSV = [
 ]
 TIED_BARS = [("2020-01-02 17:00:00", 10.0, 13.0, 10.0, 12.0, 4)]
 
-# Lines that must fail a strict job, with the reason the check names.
+# Deliberately broken lines, made up for the test: each must fail a strict job,
+# paired with the reason the check names.
 BAD_CSV_LINES = [
     ("20200102 170000000,1.1,1.0", "field_count"),
     ("20200102 170000000,1.1,1.0,0,x", "field_count"),

@@ -135,3 +135,21 @@ def test_bar_files_roll_up(spark, tmp):
         ("2024-03-04 17:00:00", 1.0, 1.5, 0.9, 1.4, 5, "EURUSD.LP0"),
         ("2024-03-04 17:05:00", 1.4, 1.4, 1.3, 1.3, 1, "EURUSD.LP0"),
     ]
+
+
+def test_failed_strict_run_leaves_no_output(spark, tmp):
+    write(f"{tmp}/in/a.csv", [*fx.ONE_SERIES_CSV, "20200102 170000000,1.1,zz,0"])
+    with pytest.raises(Exception, match="invalid tick line"):
+        ticks_to_bar_files(spark, f"{tmp}/in/*", f"{tmp}/out", file_type="csv")
+    assert not os.path.exists(f"{tmp}/out")
+
+
+def test_command_line(spark, tmp):
+    from tickbars.plans.files_job import main
+
+    write(f"{tmp}/in/a.csv", fx.TWO_INSTRUMENTS_CSV)
+    main(["--input", f"{tmp}/in/*.csv", "--output", f"{tmp}/out", "-ft", "csv", "-ic", "symbol", "-w", "300"])
+    got = spark.read.schema(BAR_SCHEMA + ", symbol string").json(f"{tmp}/out")
+    assert rows(got) == sorted(fx.TWO_INSTRUMENTS_BARS, key=lambda r: tuple(str(v) for v in r))
+    with pytest.raises(SystemExit):
+        main(["--input", f"{tmp}/in/*.csv", "--output", f"{tmp}/out2", "-ft", "xml"])

@@ -1,8 +1,10 @@
 """Tick files to bar files: the batch job, usable from ``spark-submit``.
 
-    spark-submit -m tickbars --input 'ticks/2024/03/*/*.csv' --output bars/ \\
+    python -m tickbars --input 'ticks/2024/03/*/*.csv' --output bars/ \\
         --file-type csv --instrument-column symbol --width 300
 
+(or ``spark-submit tickbars/__main__.py`` with the same arguments).
+
 Steps: refuse a file type other than csv or json and a non-positive width
 (before reading); read every file matching the input pattern (codec by
 extension, or the one named); check every line; aggregate OHLCV bars; write
@@ -26,7 +28,7 @@ from tickbars.plans.tick_lines import QUARANTINE_COLUMNS, TICK_COLUMNS, quaranti
 from tickbars.sinks.bars import bar_text_frame, write_dict_lines, write_json_lines
 from tickbars.sources.lines import codec_name, line_order, read_lines
 from tickbars.sources.ticks import parse_ticks
-from tickbars.storage import exists
+from tickbars.storage import delete_own, exists
 
 FILE_TYPES = ("csv", "json")
 OUTPUT_FORMATS = ("json", "dict")
@@ -38,10 +40,18 @@ def _check_output(spark: SparkSession, output: str, overwrite: bool) -> None:
 
 
 def _write(bars: DataFrame, output: str, output_format: str, overwrite: bool) -> None:
-    if output_format == "dict":
-        write_dict_lines(bars, output, overwrite)
-    else:
-        write_json_lines(bars, output, overwrite)
+    """Write the bars; if the job fails, remove the output folder when this run created it."""
+    spark = bars.sparkSession
+    existed = exists(spark, output)
+    try:
+        if output_format == "dict":
+            write_dict_lines(bars, output, overwrite)
+        else:
+            write_json_lines(bars, output, overwrite)
+    except Exception:
+        if not existed:
+            delete_own(spark, output)
+        raise
 
 
 def ticks_to_bar_files(
