@@ -94,11 +94,13 @@ def late_tick_bar_upsert(spark: SparkSession, folder: str, table: str | None = N
     bars as recomputing each touched bar over all quotes received so far).
     Reruns of a batch change nothing.
     """
-    q = quotes(spark, folder).withColumn("_arrival", F.to_date("received_at"))
-    days = [r[0] for r in q.select("_arrival").distinct().orderBy("_arrival").collect()]
+    q = quotes(spark, folder)
+    days = [r[0] for r in q.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
     table = table or output_folder(spark, "late_tick_bar_upsert")
     for day in days:
-        batch = q.where(F.col("_arrival") == F.lit(day))
+        start = F.lit(day).cast("timestamp")
+        # A range on the stored column reaches the Parquet scan as a pushed filter.
+        batch = q.where((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
         run_arrival_day(spark, batch, table, day.toordinal())
     return read_bars(spark, table).select(*KEYS, *BAR_VALUES)
 
