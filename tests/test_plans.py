@@ -14,11 +14,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_quote_bars_one_exchange_hash_aggregate(spark, data_dir):
+def test_quote_bars_hash_aggregates_long_keys_on_ticks(spark, data_dir):
     p = plan(quotes.quote_bars_by_instrument(spark, os.path.join(data_dir, "sf0.001")))
-    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", p)) == 2
     assert "HashAggregate" in p and "SortAggregate" not in p and "Sort " not in p
     assert "EvalPython" not in p and "ArrowEvalPython" not in p
+    map_side = p[p.rfind("Exchange"):]
+    assert "decimal" not in map_side, "per-tick keys must stay BIGINT"
     read_schema = re.search(r"ReadSchema: (struct<[^>]*>)", p).group(1)
     assert "received_at" not in read_schema and "bid" not in read_schema and "volume" not in read_schema
 
@@ -43,5 +45,5 @@ def test_tie_key_choice(spark):
     )
     assert "SortAggregate" not in plan(ohlcv(df, 60, seq="q"))
     assert "SortAggregate" not in plan(ohlcv(df, 60, seq="q", keys=True))
-    two_level = plan(ohlcv(df, 60, seq=["f", "n"]))
-    assert two_level.count("Exchange") == 2
+    assert plan(ohlcv(df, 60, seq=["f", "n"])).count("Exchange") == 2
+    assert plan(ohlcv(df, 60, seq="f")).count("Exchange") == 1

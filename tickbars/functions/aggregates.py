@@ -7,12 +7,12 @@ equal times the tick that comes first in a caller-given sequence wins at
 * open key  = (time, seq)
 * close key = (-time, seq)
 
-When ``seq`` is one integral column the pair is packed into one
-``DECIMAL(38,0)`` (``time_us * 10^20 + seq + 2^63``).  A fixed-width key keeps
-the aggregation a ``HashAggregate`` with map-side partial aggregation; a
-struct key would force a sort-based aggregate.  Other sequences (for example
-``file_name, line_no``) use a struct key.  Without a sequence, ties are broken
-arbitrarily.
+``tie_keys`` builds the exact key.  When ``seq`` is one integral column the
+pair is packed into one ``DECIMAL(38,0)`` (``time_us * 10^20 + seq + 2^63``),
+a fixed-width value that keeps hash aggregation; other sequences (for
+example ``file_name, line_no``) use a struct key.  Without a sequence, ties
+are broken arbitrarily.  ``operators.bars.ohlcv`` avoids computing either key
+per tick when the sequence ends in an integral column (see ``_two_level``).
 
 High and low ignore NaN prices unless every price of the bar is NaN: Spark
 orders NaN above all numbers, so ``min`` already ignores it and ``max`` runs

@@ -2,10 +2,10 @@
 
 ``ohlcv`` is the one resampler: one series, or one series per instrument,
 grouped by an epoch-aligned bucket computed with integer arithmetic on
-microseconds.  The plan is one partial ``HashAggregate`` per input split, one
-hash exchange on (instrument, bucket) and one final aggregate; nothing but
-partial bars crosses the network, so a hot instrument costs no more than its
-number of buckets.
+microseconds.  The plan is a partial ``HashAggregate`` per input split, a
+hash exchange and a final aggregate (plus a small merge level when ties are
+ordered by a sequence); nothing but partial bars crosses the network, so a
+hot instrument costs no more than its number of buckets.
 
 Bars can carry their tie keys (``keys=True``).  Such partial bars merge
 exactly: ``rebar`` rolls them up to any multiple of their width, and
@@ -87,9 +87,10 @@ def ohlcv(
     p = price_column(price)
     t = F.col(time)
     priced = ticks.where(t.isNotNull() & p.isNotNull()) if skip_unpriced else ticks
-    outer = _outer_sequence(priced, seq)
-    if outer and not keys:
-        return _two_level(priced, width, time, p, inst, outer, seq[-1], label)
+    split = _integral_sequence(priced, seq)
+    if split is not None and _low_bits(w_us) >= MIN_LOW_BITS:
+        outer, inner = split
+        return _two_level(priced, w_us, time, p, inst, outer, inner, label, keys)
     okey, ckey = tie_keys(priced, time, seq)
     aggs = [
         open_price(p, okey).alias("open"),
@@ -114,49 +115,86 @@ def as_instants(df: DataFrame, time: str) -> DataFrame:
     return df
 
 
-def _outer_sequence(df: DataFrame, seq) -> list[str]:
-    """Leading sequence columns when ``seq`` is (names..., integral column), else []."""
-    if seq is None or isinstance(seq, (str, Column)) or len(seq) < 2:
-        return []
-    if not all(isinstance(c, str) for c in seq):
-        return []
-    last = df.schema[seq[-1]].dataType.typeName()
-    return list(seq[:-1]) if last in ("long", "integer", "short", "byte") else []
+def _integral_sequence(df: DataFrame, seq) -> tuple[list[str], str] | None:
+    """(leading columns, integral last column) when ``seq`` ends in an integral column, else None."""
+    if seq is None or isinstance(seq, Column):
+        return None
+    names = [seq] if isinstance(seq, str) else list(seq)
+    if not names or not all(isinstance(c, str) for c in names):
+        return None
+    kind = df.schema[names[-1]].dataType.typeName()
+    if kind not in ("long", "integer", "short", "byte"):
+        return None
+    return names[:-1], names[-1]
+
+
+# The level-one key packs (offset inside the bucket, low bits of the sequence)
+# into a non-negative BIGINT; the bucket width decides how many low bits fit.
+MIN_LOW_BITS = 8
 
 
-def _two_level(ticks: DataFrame, width: float, time: str, p: Column, inst: list[str], outer: list[str], inner: str, label: str) -> DataFrame:
-    """Bars whose tie order is (time, outer..., inner) with an integral ``inner``.
+def _low_bits(w_us: int) -> int:
+    return 62 - max(1, (w_us - 1).bit_length())
 
-    Level one groups by the series, the outer sequence columns (for example
-    the file) and the bucket, with the packed (time, inner) key: a hash
-    aggregate with map-side partial aggregation over the raw ticks.  Level
-    two merges those partial bars per series and bucket; within one outer
-    value the level-one bar already holds the winner, so ties between
-    partial bars are decided by (time, outer...).  Only this small merge uses
-    a struct key.
+
+def _two_level(
+    ticks: DataFrame, w_us: int, time: str, p: Column, inst: list[str], outer: list[str], inner: str, label: str, keys: bool
+) -> DataFrame:
+    """Bars whose ties go to the lowest (outer..., inner) with an integral ``inner``.
+
+    Level one groups by series, bucket, the ``outer`` columns and the high
+    bits of ``inner``; inside such a group the tick order (time, inner) is
+    exactly the order of one BIGINT, (offset in bucket << k) | low bits of
+    inner, so open and close are ``min_by`` over longs: a hash aggregate with
+    map-side partial aggregation and no wide arithmetic per tick.  Level two
+    merges the level-one bars of a series and bucket (usually one or two) by
+    the exact (time, outer..., inner) key rebuilt from the level-one minima.
     """
-    okey, ckey = tie_keys(ticks, time, inner)
-    t_us = epoch_micros(F.col(time))
-    part = ticks.groupBy(*[F.col(c) for c in inst + outer], bucket_start_micros(F.col(time), width).alias(_BUCKET)).agg(
+    k = _low_bits(w_us)
+    mask = (1 << k) - 1
+    us = epoch_micros(F.col(time))
+    seq = F.col(inner).cast("bigint")
+    bucket = us - F.pmod(us, F.lit(w_us))
+    offset = us - bucket
+    low = seq.bitwiseAND(F.lit(mask))
+    okey = F.shiftleft(offset, k).bitwiseOR(low)
+    ckey = F.shiftleft(F.lit(w_us - 1) - offset, k).bitwiseOR(low)
+    part = ticks.groupBy(
+        *[F.col(c) for c in inst + outer], bucket.alias(_BUCKET), F.shiftright(seq, k).alias("_hi")
+    ).agg(
         open_price(p, okey).alias("open"),
         high_price(p).alias("high"),
         low_price(p).alias("low"),
         close_price(p, ckey).alias("close"),
         tick_volume().alias("volume"),
-        F.min(t_us).alias("_first_us"),
-        F.max(t_us).alias("_last_us"),
+        F.min(okey).alias("_ok"),
+        F.min(ckey).alias("_ck"),
+    )
+    b, hi = F.col(_BUCKET), F.col("_hi")
+    first_us = b + F.shiftright(F.col("_ok"), k)
+    last_us = b + F.lit(w_us - 1) - F.shiftright(F.col("_ck"), k)
+    open_seq = F.shiftleft(hi, k).bitwiseOR(F.col("_ok").bitwiseAND(F.lit(mask)))
+    close_seq = F.shiftleft(hi, k).bitwiseOR(F.col("_ck").bitwiseAND(F.lit(mask)))
+    part = part.select(
+        *inst, _BUCKET, *BAR_VALUES, *outer,
+        first_us.alias("_first_us"), last_us.alias("_last_us"), open_seq.alias("_open_seq"), close_seq.alias("_close_seq"),
     )
-    rest = [F.col(c) for c in outer]
-    first = F.struct(F.col("_first_us"), *rest)
-    last = F.struct(-F.col("_last_us"), *rest)
-    merged = part.groupBy(*[F.col(c) for c in inst], _BUCKET).agg(
+    first, _ = tie_keys(part, "_first_us", [*outer, "_open_seq"], time_is_micros=True)
+    _, last = tie_keys(part, "_last_us", [*outer, "_close_seq"], time_is_micros=True)
+    aggs = [
         F.min_by("open", first).alias("open"),
         high_price(F.col("high")).alias("high"),
         F.min("low").alias("low"),
         F.min_by("close", last).alias("close"),
         F.sum("volume").cast("bigint").alias("volume"),
-    )
-    return merged.select(*inst, F.timestamp_micros(F.col(_BUCKET)).alias(label), *BAR_VALUES)
+    ]
+    if keys:
+        aggs += [F.min(first).alias(OPEN_KEY), F.min(last).alias(CLOSE_KEY)]
+    merged = part.groupBy(*[F.col(c) for c in inst], _BUCKET).agg(*aggs)
+    out = [*inst, F.timestamp_micros(F.col(_BUCKET)).alias(label), *BAR_VALUES]
+    if keys:
+        out += [OPEN_KEY, CLOSE_KEY]
+    return merged.select(*out)
 
 
 def rebar(
