@@ -138,7 +138,16 @@ def _low_bits(w_us: int) -> int:
 
 
 def _two_level(
-    ticks: DataFrame, w_us: int, time: str, p: Column, inst: list[str], outer: list[str], inner: str, label: str, keys: bool
+    ticks: DataFrame,
+    w_us: int | str,
+    time: str,
+    p: Column,
+    inst: list[str],
+    outer: list[str],
+    inner: str,
+    label: str,
+    keys: bool,
+    k: int | None = None,
 ) -> DataFrame:
     """Bars whose ties go to the lowest (outer..., inner) with an integral ``inner``.
 
@@ -150,17 +159,19 @@ def _two_level(
     merges the level-one bars of a series and bucket (usually one or two) by
     the exact (time, outer..., inner) key rebuilt from the level-one minima.
     """
-    k = _low_bits(w_us)
+    k = _low_bits(w_us) if k is None else k
     mask = (1 << k) - 1
+    width = F.col(w_us) if isinstance(w_us, str) else F.lit(w_us)
     us = epoch_micros(F.col(time))
     seq = F.col(inner).cast("bigint")
-    bucket = us - F.pmod(us, F.lit(w_us))
+    bucket = us - F.pmod(us, width)
     offset = us - bucket
     low = seq.bitwiseAND(F.lit(mask))
     okey = F.shiftleft(offset, k).bitwiseOR(low)
-    ckey = F.shiftleft(F.lit(w_us - 1) - offset, k).bitwiseOR(low)
+    ckey = F.shiftleft(width - F.lit(1) - offset, k).bitwiseOR(low)
+    per_width = [F.col(w_us)] if isinstance(w_us, str) else []
     part = ticks.groupBy(
-        *[F.col(c) for c in inst + outer], bucket.alias(_BUCKET), F.shiftright(seq, k).alias("_hi")
+        *[F.col(c) for c in inst + outer], *per_width, bucket.alias(_BUCKET), F.shiftright(seq, k).alias("_hi")
     ).agg(
         open_price(p, okey).alias("open"),
         high_price(p).alias("high"),
@@ -172,11 +183,11 @@ def _two_level(
     )
     b, hi = F.col(_BUCKET), F.col("_hi")
     first_us = b + F.shiftright(F.col("_ok"), k)
-    last_us = b + F.lit(w_us - 1) - F.shiftright(F.col("_ck"), k)
+    last_us = b + width - F.lit(1) - F.shiftright(F.col("_ck"), k)
     open_seq = F.shiftleft(hi, k).bitwiseOR(F.col("_ok").bitwiseAND(F.lit(mask)))
     close_seq = F.shiftleft(hi, k).bitwiseOR(F.col("_ck").bitwiseAND(F.lit(mask)))
     part = part.select(
-        *inst, _BUCKET, *BAR_VALUES, *outer,
+        *inst, *([w_us] if isinstance(w_us, str) else []), _BUCKET, *BAR_VALUES, *outer,
         first_us.alias("_first_us"), last_us.alias("_last_us"), open_seq.alias("_open_seq"), close_seq.alias("_close_seq"),
     )
     first, _ = tie_keys(part, "_first_us", [*outer, "_open_seq"], time_is_micros=True)
@@ -190,8 +201,8 @@ def _two_level(
     ]
     if keys:
         aggs += [F.min(first).alias(OPEN_KEY), F.min(last).alias(CLOSE_KEY)]
-    merged = part.groupBy(*[F.col(c) for c in inst], _BUCKET).agg(*aggs)
-    out = [*inst, F.timestamp_micros(F.col(_BUCKET)).alias(label), *BAR_VALUES]
+    merged = part.groupBy(*[F.col(c) for c in inst], *per_width, _BUCKET).agg(*aggs)
+    out = [*inst, *per_width, F.timestamp_micros(F.col(_BUCKET)).alias(label), *BAR_VALUES]
     if keys:
         out += [OPEN_KEY, CLOSE_KEY]
     return merged.select(*out)
@@ -267,8 +278,9 @@ def multi_width_bars(
 
     * ``single_pass`` (default): each tick is paired with every width and one
       aggregation keyed by (width, series, bucket) builds all bars: one scan,
-      one exchange, map-side partial aggregation; map-side work grows with
-      the number of widths.
+      map-side partial aggregation, one exchange of partial bars (plus the
+      small tie merge of ``ohlcv``); map-side work grows with the number of
+      widths.
     * ``cascade``: the narrowest width comes from the ticks and each wider
       width is rolled up from the widest narrower width dividing it; levels
       that feed others are written once under the shared folder.  Map-side
@@ -306,9 +318,19 @@ def multi_width_bars(
 
 def _single_pass(ticks, ws, us, whole, time, price, inst, seq, label, width_column) -> DataFrame:
     _check_names(inst, label)
+    ticks = as_instants(ticks, time)
     p = price_column(price)
     t = F.col(time)
     priced = ticks.where(t.isNotNull() & p.isNotNull())
+    split = _integral_sequence(priced, seq)
+    k = _low_bits(max(us.values()))
+    if split is not None and k >= MIN_LOW_BITS:
+        outer, inner = split
+        keep = list(dict.fromkeys([*inst, *outer, inner, time]))
+        paired = priced.select(*keep, p.alias("_price"), F.explode(F.array(*[F.lit(us[w]) for w in ws])).alias("_w_us"))
+        bars = _two_level(paired, "_w_us", time, F.col("_price"), inst, outer, inner, label, False, k=k)
+        wcol = (F.col("_w_us") / F.lit(1_000_000)).cast("bigint") if whole else F.col("_w_us") / F.lit(1e6)
+        return bars.select(wcol.alias(width_column), *inst, label, *BAR_VALUES)
     okey, ckey = tie_keys(priced, time, seq)
     t_us = epoch_micros(t)
     paired = priced.select(
