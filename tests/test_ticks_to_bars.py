@@ -142,3 +142,10 @@ def test_width_must_be_positive(spark):
     for w in (0, -300):
         with pytest.raises(ValueError):
             ohlcv(csv_ticks(df), w)
+
+
+def test_sequence_column_that_names_the_series(spark):
+    df = line_frame(spark, fx.TIED_CSV)
+    parsed = require_valid(csv_ticks(df), ["ts", "ask"])
+    got = ohlcv(parsed, 300, instrument="file_name", seq=["file_name", "line_no"])
+    assert [tuple(r) for r in got.select("file_name", "open", "close", "volume").collect()] == [("f.csv", 10.0, 12.0, 4)]

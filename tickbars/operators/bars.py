@@ -90,6 +90,8 @@ def ohlcv(
     split = _integral_sequence(priced, seq)
     if split is not None and _low_bits(w_us) >= MIN_LOW_BITS:
         outer, inner = split
+        # A sequence column that also names the series is constant inside it.
+        outer = [c for c in outer if c not in inst]
         return _two_level(priced, w_us, time, p, inst, outer, inner, label, keys)
     okey, ckey = tie_keys(priced, time, seq)
     aggs = [
@@ -326,6 +328,7 @@ def _single_pass(ticks, ws, us, whole, time, price, inst, seq, label, width_colu
     k = _low_bits(max(us.values()))
     if split is not None and k >= MIN_LOW_BITS:
         outer, inner = split
+        outer = [c for c in outer if c not in inst]
         keep = list(dict.fromkeys([*inst, *outer, inner, time]))
         paired = priced.select(*keep, p.alias("_price"), F.explode(F.array(*[F.lit(us[w]) for w in ws])).alias("_w_us"))
         bars = _two_level(paired, "_w_us", time, F.col("_price"), inst, outer, inner, label, False, k=k)
