@@ -73,19 +73,24 @@ def _read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_with_quarantine(
-    spark: SparkSession, lines: DataFrame, file_type: str, instrument: str | None, name: str
+    spark: SparkSession, lines: DataFrame, file_type: str, instrument: str | None, out: str
 ) -> tuple[DataFrame, DataFrame]:
-    """(typed ticks, quarantine) after landing ``lines`` under a new shared folder."""
-    out = output_folder(spark, name)
+    """(typed ticks, quarantine) after landing ``lines`` in the new folder ``out``."""
     ticks_dir, quarantine_dir = quarantine_split(parse_ticks(lines, file_type, instrument), out, instrument)
     return _read_ticks(spark, ticks_dir, instrument), _read_quarantine(spark, quarantine_dir)
 
 
 def bars_with_quarantine(spark: SparkSession, lines: DataFrame, file_type: str, instrument: str, name: str) -> DataFrame:
-    """Production bar job: bad lines quarantined, bars from the valid ticks."""
-    ticks, _ = land_with_quarantine(spark, lines, file_type, instrument, name)
-    bars = ohlcv(ticks, WIDTH, instrument=instrument, seq=["file_name", "line_no"])
-    return bar_text_frame(bars, instrument=instrument)
+    """Production bar job: bad lines quarantined, bars from the valid ticks written as JSON lines.
+
+    Under a new shared folder: ``landed/kind=tick`` (typed ticks),
+    ``landed/kind=quarantine`` (bad lines with reason) and ``bars``.
+    """
+    out = output_folder(spark, name)
+    ticks, _ = land_with_quarantine(spark, lines, file_type, instrument, f"{out}/landed")
+    bars = bar_text_frame(ohlcv(ticks, WIDTH, instrument=instrument, seq=["file_name", "line_no"]), instrument=instrument)
+    write_json_lines(bars, f"{out}/bars")
+    return spark.read.schema(BAR_TEXT_SCHEMA + f", {instrument} string").json(f"{out}/bars")
 
 
 # Jobs over the stored tables -------------------------------------------------
@@ -175,13 +180,15 @@ def json_bars_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_feed_to_tick_table(spark: SparkSession, folder: str) -> DataFrame:
     """Land venue CSV lines as a typed tick table; bad lines go to a quarantine table."""
-    ticks, _ = land_with_quarantine(spark, read_table(spark, folder, "feed_csv_lines"), "csv", "symbol", "csv_feed_to_tick_table")
+    out = output_folder(spark, "csv_feed_to_tick_table")
+    ticks, _ = land_with_quarantine(spark, read_table(spark, folder, "feed_csv_lines"), "csv", "symbol", out)
     return ticks
 
 
 def json_feed_to_tick_table(spark: SparkSession, folder: str) -> DataFrame:
     """Land JSON-lines ticks as a typed tick table; bad lines go to a quarantine table."""
-    ticks, _ = land_with_quarantine(spark, read_table(spark, folder, "feed_json_lines"), "json", "symbol", "json_feed_to_tick_table")
+    out = output_folder(spark, "json_feed_to_tick_table")
+    ticks, _ = land_with_quarantine(spark, read_table(spark, folder, "feed_json_lines"), "json", "symbol", out)
     return ticks
 
 
