@@ -117,6 +117,25 @@ def as_instants(df: DataFrame, time: str) -> DataFrame:
     return df
 
 
+def _measures(p: Column | None, okey: Column, ckey: Column, from_bars: bool) -> list[Column]:
+    """open, high, low, close, volume of ticks priced by ``p``, or of bars."""
+    if from_bars:
+        return [
+            F.min_by("open", okey).alias("open"),
+            high_price(F.col("high")).alias("high"),
+            F.min("low").alias("low"),
+            F.min_by("close", ckey).alias("close"),
+            F.sum("volume").cast("bigint").alias("volume"),
+        ]
+    return [
+        open_price(p, okey).alias("open"),
+        high_price(p).alias("high"),
+        low_price(p).alias("low"),
+        close_price(p, ckey).alias("close"),
+        tick_volume().alias("volume"),
+    ]
+
+
 def _integral_sequence(df: DataFrame, seq) -> tuple[list[str], str] | None:
     """(leading columns, integral last column) when ``seq`` ends in an integral column, else None."""
     if seq is None or isinstance(seq, Column):
@@ -143,13 +162,14 @@ def _two_level(
     ticks: DataFrame,
     w_us: int | str,
     time: str,
-    p: Column,
+    p: Column | None,
     inst: list[str],
     outer: list[str],
     inner: str,
     label: str,
     keys: bool,
     k: int | None = None,
+    from_bars: bool = False,
 ) -> DataFrame:
     """Bars whose ties go to the lowest (outer..., inner) with an integral ``inner``.
 
@@ -160,6 +180,9 @@ def _two_level(
     map-side partial aggregation and no wide arithmetic per tick.  Level two
     merges the level-one bars of a series and bucket (usually one or two) by
     the exact (time, outer..., inner) key rebuilt from the level-one minima.
+
+    ``from_bars`` rolls up bars (open, high, low, close, volume columns)
+    instead of ticks priced by ``p``.
     """
     k = _low_bits(w_us) if k is None else k
     mask = (1 << k) - 1
@@ -175,11 +198,7 @@ def _two_level(
     part = ticks.groupBy(
         *[F.col(c) for c in inst + outer], *per_width, bucket.alias(_BUCKET), F.shiftright(seq, k).alias("_hi")
     ).agg(
-        open_price(p, okey).alias("open"),
-        high_price(p).alias("high"),
-        low_price(p).alias("low"),
-        close_price(p, ckey).alias("close"),
-        tick_volume().alias("volume"),
+        *_measures(p, okey, ckey, from_bars),
         F.min(okey).alias("_ok"),
         F.min(ckey).alias("_ck"),
     )
@@ -240,6 +259,12 @@ def rebar(
     _check_names(inst, label)
     t = F.col(time)
     carried = OPEN_KEY in bars.columns and CLOSE_KEY in bars.columns
+    split = None if carried else _integral_sequence(bars, seq)
+    if split is not None and _low_bits(w_us) >= MIN_LOW_BITS:
+        outer, inner = split
+        outer = [c for c in outer if c not in inst]
+        dated = as_instants(bars, time).where(t.isNotNull())
+        return _two_level(dated, w_us, time, None, inst, outer, inner, label, keys, from_bars=True)
     if carried:
         okey, ckey = F.col(OPEN_KEY), F.col(CLOSE_KEY)
     else:
