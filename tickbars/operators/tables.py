@@ -57,36 +57,39 @@ def upsert(
     batch_id: int,
     time: str = "bar_start",
     staging_root: str | None = None,
+    materialized: bool = False,
 ) -> None:
     """Merge partial bars (``ohlcv(..., keys=True)``) into the keyed table at ``table``.
 
-    The batch's partial bars are computed once and staged; the touched days
-    are read from the staged bars, the table's rows for those days are merged
-    with them, and the merged days replace the old ones.
+    The batch's partial bars are staged once (unless ``materialized`` says
+    they are already stored), the touched days are read from them, and the
+    table's rows of those days are merged with them and written back with a
+    dynamic partition overwrite: tasks read the old files of a day before the
+    commit swaps in the new ones, so a failed job leaves the table as it was.
     """
     cols = [*keys, *BAR_VALUES, OPEN_KEY, CLOSE_KEY]
-    staging = f"{(staging_root or table.rstrip('/') + '_staging').rstrip('/')}/batch-{batch_id}"
-    staged_updates, staged_merge = f"{staging}/updates", f"{staging}/merged"
     staged = (
         updates.select(*cols)
         .withColumn(DATE, F.to_date(F.col(time)))
         .withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
     )
-    staged.write.mode("overwrite").parquet(staged_updates)
-    upd = spark.read.schema(staged.schema).parquet(staged_updates)
-    days = sorted(r[0] for r in upd.select(DATE).distinct().collect())
+    staging = None
+    if not materialized:
+        staging = f"{(staging_root or table.rstrip('/') + '_staging').rstrip('/')}/batch-{batch_id}"
+        staged.write.mode("overwrite").parquet(staging)
+        staged = spark.read.schema(staged.schema).parquet(staging)
+    days = sorted(r[0] for r in staged.select(DATE).distinct().collect())
     if days:
         if exists(spark, table):
             current = spark.read.parquet(table).where(F.col(DATE).isin(days))
             done = current.where(F.col(LAST_BATCH) >= batch_id).select(*keys)
-            fresh = upd.join(done, _same_key(upd, done, keys), "left_anti")
+            fresh = staged.join(done, _same_key(staged, done, keys), "left_anti")
             both = current.select(*cols, DATE, LAST_BATCH).unionByName(fresh)
         else:
-            both = upd
-        merged = merge_partial_bars(both, [*keys, DATE])
-        merged.write.mode("overwrite").parquet(staged_merge)
-        write_partitioned(spark.read.schema(merged.schema).parquet(staged_merge), table, [DATE])
-    delete_own(spark, staging)
+            both = staged
+        write_partitioned(merge_partial_bars(both, [*keys, DATE]), table, [DATE])
+    if staging is not None:
+        delete_own(spark, staging)
 
 
 def read_bars(spark: SparkSession, table: str, keep_date: bool = False) -> DataFrame:

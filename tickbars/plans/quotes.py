@@ -24,6 +24,7 @@ WIDTH = 300
 SEQ = "quote_id"
 INSTRUMENT = "symbol"
 KEYS = [INSTRUMENT, "bar_start"]
+ARRIVAL = "arrival_date"
 
 
 def quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,19 +90,24 @@ def late_tick_bar_upsert(spark: SparkSession, folder: str, table: str | None = N
     """Daily runs by arrival date: each day's quotes update the bars they touch in a keyed table.
 
     Batches are the UTC dates of ``received_at``, run in order with the date
-    (days since 1970) as batch id.  A run aggregates only its own quotes into
-    partial bars and merges them into the touched keys of the table (the same
-    bars as recomputing each touched bar over all quotes received so far).
-    Reruns of a batch change nothing.
+    (days since year 1) as batch id.  One pass over the quotes builds every
+    day's partial bars (grouped by arrival date, symbol and bucket, with tie
+    keys) and writes them partitioned by arrival date; each run then merges
+    its day's partial bars into the touched keys of the table.  The result is
+    the same as recomputing each touched bar over all quotes received so
+    far.  Reruns of a batch change nothing.
     """
-    q = quotes(spark, folder)
-    days = [r[0] for r in q.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
-    table = table or output_folder(spark, "late_tick_bar_upsert")
+    work = output_folder(spark, "late_tick_bar_upsert")
+    table = table or f"{work}/bars"
+    arrivals = f"{work}/arrivals"
+    q = quotes(spark, folder).withColumn(ARRIVAL, F.to_date("received_at"))
+    partial = ohlcv(q, WIDTH, instrument=[ARRIVAL, INSTRUMENT], seq=SEQ, keys=True)
+    partial.write.partitionBy(ARRIVAL).parquet(arrivals)
+    landed = spark.read.parquet(arrivals)
+    days = [r[0] for r in landed.select(ARRIVAL).distinct().orderBy(ARRIVAL).collect()]
     for day in days:
-        start = F.lit(day).cast("timestamp")
-        # A range on the stored column reaches the Parquet scan as a pushed filter.
-        batch = q.where((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
-        run_arrival_day(spark, batch, table, day.toordinal())
+        day_bars = landed.where(F.col(ARRIVAL) == F.lit(day)).drop(ARRIVAL)
+        upsert(spark, table, day_bars, KEYS, day.toordinal(), materialized=True)
     return read_bars(spark, table).select(*KEYS, *BAR_VALUES)
 
 
