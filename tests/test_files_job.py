@@ -8,6 +8,7 @@ import os
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tests.conftest import rows
@@ -16,6 +17,7 @@ from tickbars.sinks.bars import read_dict_lines
 from tickbars.sources.lines import read_lines
 
 BAR_SCHEMA = "timestamp string, open double, high double, low double, close double, volume bigint"
+BAR_SCHEMA_VALUES = ["open", "high", "low", "close", "volume"]
 
 
 def write(path: str, lines: list[str], codec=None) -> None:
@@ -153,3 +155,21 @@ def test_command_line(spark, tmp):
     assert rows(got) == sorted(fx.TWO_INSTRUMENTS_BARS, key=lambda r: tuple(str(v) for v in r))
     with pytest.raises(SystemExit):
         main(["--input", f"{tmp}/in/*.csv", "--output", f"{tmp}/out2", "-ft", "xml"])
+
+
+def test_command_line_roll_up_and_watch(spark, tmp):
+    from tickbars.operators.tables import read_bars
+    from tickbars.plans.files_job import main
+
+    write(f"{tmp}/bars/a.csv", ["2024-03-04 17:00:00,1.0,1.2,0.9,1.1,3,X", "2024-03-04 17:04:00,1.1,1.5,1.0,1.4,2,X"])
+    main(["-i", f"{tmp}/bars/*.csv", "-o", f"{tmp}/wide", "-ft", "csv", "-w", "300", "--from-bars", "60"])
+    got = spark.read.schema(BAR_SCHEMA + ", symbol string").json(f"{tmp}/wide")
+    assert rows(got) == [("2024-03-04 17:00:00", 1.0, 1.5, 0.9, 1.4, 5, "X")]
+
+    write(f"{tmp}/landing/a.csv", fx.ONE_SERIES_CSV[:4])
+    args = ["-i", f"{tmp}/landing", "-o", f"{tmp}/table", "-ft", "csv", "--watch", "--checkpoint", f"{tmp}/ckpt"]
+    main(args)
+    write(f"{tmp}/landing/b.csv", fx.ONE_SERIES_CSV[4:])
+    main(args)
+    table = read_bars(spark, f"{tmp}/table").select(F.date_format("bar_start", "yyyy-MM-dd HH:mm:ss"), *BAR_SCHEMA_VALUES)
+    assert rows(table) == fx.ONE_SERIES_BARS

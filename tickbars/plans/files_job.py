@@ -29,6 +29,7 @@ from tickbars.sinks.bars import bar_text_frame, write_dict_lines, write_json_lin
 from tickbars.sources.lines import codec_name, line_order, read_lines
 from tickbars.sources.ticks import parse_ticks
 from tickbars.storage import delete_own, exists
+from tickbars.streaming.bars import line_stream, upsert_tick_lines
 
 FILE_TYPES = ("csv", "json")
 OUTPUT_FORMATS = ("json", "dict")
@@ -118,10 +119,39 @@ def bar_files_to_bar_files(
     write_json_lines(as_text(wide), output, overwrite)
 
 
+def watch_ticks_to_bar_table(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    checkpoint: str,
+    width: float = 300,
+    instrument: str | None = None,
+    file_type: str = "json",
+    quarantine: str | None = None,
+    source_tz: str = "UTC",
+    files_per_batch: int | None = None,
+    continuous: bool = False,
+) -> None:
+    """Keep a keyed bar table from tick files landing in ``folder`` (Structured Streaming).
+
+    Processes every file present, then stops, unless ``continuous``; a
+    restart with the same checkpoint resumes after the last committed batch.
+    """
+    if file_type not in FILE_TYPES:
+        raise ValueError(f"input file type must be csv or json, got {file_type!r}")
+    width_micros(width)
+    use_utc(spark)
+    lines = line_stream(spark, folder, files_per_batch)
+    upsert_tick_lines(
+        spark, lines, table, checkpoint, width,
+        file_type=file_type, instrument=instrument, quarantine=quarantine, source_tz=source_tz, continuous=continuous,
+    )
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickbars", description="Tick files to OHLCV bar files on Spark.")
-    parser.add_argument("--input", "-i", required=True, help="file pattern (local, HDFS or object-store URI)")
-    parser.add_argument("--output", "-o", required=True, help="new output folder")
+    parser.add_argument("--input", "-i", required=True, help="file pattern (local, HDFS or object-store URI); a folder with --watch")
+    parser.add_argument("--output", "-o", required=True, help="new output folder (the bar table with --watch)")
     parser.add_argument("--width", "-w", type=float, default=300, help="bar width in seconds (default 300)")
     parser.add_argument("--compression", "-c", default=None, help="auto (by extension), gzip, bzip2, deflate, xz or none")
     parser.add_argument("--file-type", "-ft", default="json", help="csv or json (default json)")
@@ -130,24 +160,42 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output-format", default="json", help="json (default) or dict")
     parser.add_argument("--quarantine", default=None, help="folder for invalid lines instead of failing")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
+    parser.add_argument("--from-bars", type=float, default=None, metavar="SECONDS",
+                        help="input holds bars of this width (instrument key symbol); roll them up to --width")
+    parser.add_argument("--watch", action="store_true", help="stream files landing in the input folder into a keyed bar table")
+    parser.add_argument("--checkpoint", default=None, help="checkpoint folder for --watch")
+    parser.add_argument("--continuous", action="store_true", help="with --watch, keep running as files land")
     args = parser.parse_args(argv)
     if args.file_type not in FILE_TYPES:
         parser.error("--file-type must be csv or json")
+    if args.watch and not args.checkpoint:
+        parser.error("--watch needs --checkpoint")
     width = int(args.width) if float(args.width).is_integer() else args.width
     spark = SparkSession.builder.appName("tickbars").getOrCreate()
-    ticks_to_bar_files(
-        spark,
-        args.input,
-        args.output,
-        width=width,
-        instrument=args.instrument_column,
-        compression=args.compression,
-        file_type=args.file_type,
-        overwrite=args.overwrite,
-        source_tz=args.source_tz,
-        output_format=args.output_format,
-        quarantine=args.quarantine,
-    )
+    if args.watch:
+        watch_ticks_to_bar_table(
+            spark, args.input, args.output, args.checkpoint, width, args.instrument_column, args.file_type,
+            args.quarantine, args.source_tz, continuous=args.continuous,
+        )
+    elif args.from_bars is not None:
+        bar_files_to_bar_files(
+            spark, args.input, args.output, width, from_width=args.from_bars, file_type=args.file_type,
+            compression=args.compression, overwrite=args.overwrite,
+        )
+    else:
+        ticks_to_bar_files(
+            spark,
+            args.input,
+            args.output,
+            width=width,
+            instrument=args.instrument_column,
+            compression=args.compression,
+            file_type=args.file_type,
+            overwrite=args.overwrite,
+            source_tz=args.source_tz,
+            output_format=args.output_format,
+            quarantine=args.quarantine,
+        )
 
 
 if __name__ == "__main__":

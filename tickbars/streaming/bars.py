@@ -80,9 +80,13 @@ def _raise_if_failed(q: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Run ``handler(batch, batch_id)`` on every micro-batch of available input, then stop."""
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_batches(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, continuous: bool = False
+) -> None:
+    """Run ``handler(batch, batch_id)`` on every micro-batch: all available input then stop,
+    or, when ``continuous``, until the query is stopped."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    q = (writer if continuous else writer.trigger(availableNow=True)).start()
     q.awaitTermination()
     _raise_if_failed(q)
 
@@ -136,6 +140,7 @@ def upsert_tick_lines(
     instrument: str | None = None,
     quarantine: str | None = None,
     source_tz: str = "UTC",
+    continuous: bool = False,
 ) -> None:
     """Tick files landing in a folder kept as a keyed bar table.
 
@@ -157,7 +162,7 @@ def upsert_tick_lines(
         partial = ohlcv(good, width, instrument=instrument, seq=["file_name", "line_no"], keys=True)
         upsert(spark, table, partial, keys, batch_id)
 
-    run_batches(lines, handle, checkpoint)
+    run_batches(lines, handle, checkpoint, continuous)
 
 
 def upsert_bar_lines(
