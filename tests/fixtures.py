@@ -77,4 +77,7 @@ BAD_JSON_LINES = [
     ('{"timestamp": "2020-01-02T17:00:00Z", "ask": 1.1, "bid": 1.0, "volume": 0}', "timestamp"),
     ('{"timestamp": "20200230 170000000", "ask": 1.1, "bid": 1.0, "volume": 0}', "timestamp"),
     ('{"timestamp": "20200102 170000000", "ask": true, "bid": 1.0, "volume": 0}', "ask"),
+    ('{"timestamp": "20200102 170000000", "ask": NaN, "bid": 1.0, "volume": 0}', "not_json"),
+    ("{'timestamp': '20200102 170000000', 'ask': 1.1, 'bid': 1.0, 'volume': 0}", "not_json"),
+    ('{"timestamp": "20200102 170000000", "ask": 1.1, "bid": 1.0, "volume": 0} trailing', "not_json"),
 ]

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.checks import FIELD_COUNT, NOT_JSON, csv_fields, first_failure, is_json_object, number
+from tickbars.sources.ticks import STRICT_JSON
 
 BAR_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 PRICE_FIELDS = ("open", "high", "low", "close")
 REASON = "reason"
-_CORRUPT = "_corrupt_record"
+_CORRUPT = STRICT_JSON["columnNameOfCorruptRecord"]
 
 
 def _bar_time(text: Column) -> Column:
@@ -50,7 +51,7 @@ def json_bars(lines: DataFrame, instrument: str = "symbol") -> DataFrame:
     keys = ["timestamp", *PRICE_FIELDS, "volume", instrument]
     schema = ", ".join(f"`{k}` string" for k in keys) + f", {_CORRUPT} string"
     tmp = "_bar_json"
-    df = lines.withColumn(tmp, F.from_json(F.col("line"), schema, {"columnNameOfCorruptRecord": _CORRUPT}))
+    df = lines.withColumn(tmp, F.from_json(F.col("line"), schema, STRICT_JSON))
     texts = {k: F.col(f"{tmp}.`{k}`") for k in keys}
     typed, checks = _typed(texts, instrument)
     ok_json = F.col(f"{tmp}.{_CORRUPT}").isNull() & F.col(tmp).isNotNull()

@@ -36,6 +36,13 @@ from tickbars.functions.checks import (
 REASON = "reason"
 _CORRUPT = "_corrupt_record"
 _SPLIT = "_fields"
+# Standard JSON only: no single-quoted strings, no NaN or Infinity literals.
+STRICT_JSON = {
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def csv_ticks(lines: DataFrame, instrument: str | None = None, source_tz: str = "UTC") -> DataFrame:
@@ -66,7 +73,7 @@ def json_ticks(lines: DataFrame, instrument: str | None = None, source_tz: str =
     if instrument:
         fields.append(f"`{instrument}` variant")
     fields.append(f"{_CORRUPT} string")
-    parsed = F.from_json(F.col("line"), ", ".join(fields), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col("line"), ", ".join(fields), STRICT_JSON)
     tmp = "_tick_json"
     staged = lines.withColumn(tmp, parsed)
 
