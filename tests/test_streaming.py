@@ -72,3 +72,28 @@ def test_upsert_is_idempotent_per_batch(spark, tmp):
     upsert(spark, table, part, ["symbol", "bar_start"], batch_id=2)
     got = [tuple(r) for r in read_bars(spark, table).select("symbol", "open", "close", "volume").collect()]
     assert got == [(None, 1.0, 2.0, 4)]
+
+
+def test_append_mode_equals_batch_when_nothing_is_late(spark, tmp):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(11)
+    base = dt.datetime(2020, 1, 2, 17, 0)
+    # Made-up ticks in time order, three symbols, with repeated times; landed in four files.
+    ticks = []
+    for i in range(240):
+        t = base + dt.timedelta(seconds=i * 7 + rnd.choice([0, 0, 1]))
+        ticks.append((i + 1, t, rnd.choice(["EURUSD", "USDJPY", None]), round(1 + rnd.random(), 4)))
+    schema = "quote_id bigint, ts timestamp, symbol string, ask double"
+    src, sink, ckpt = f"{tmp}/src", f"{tmp}/sink", f"{tmp}/ckpt"
+    for n, start in enumerate(range(0, 240, 60)):
+        spark.createDataFrame(ticks[start:start + 60], schema).coalesce(1).write.parquet(f"{src}/part{n}")
+        bars = append_bars(stream(spark, src), 300, "60 seconds", instrument="symbol", seq="quote_id")
+        run_to_parquet(bars, sink, ckpt)
+    emitted = spark.read.parquet(sink)
+    horizon = max(t[1] for t in ticks) - dt.timedelta(seconds=60)
+    batch = ohlcv(spark.createDataFrame(ticks, schema), 300, instrument="symbol", seq="quote_id")
+    closed = batch.where(F.col("bar_start") + F.expr("INTERVAL 300 SECONDS") <= F.lit(horizon))
+    assert emitted.count() > 0
+    assert rows(emitted.select(*batch.columns)) == rows(closed)
