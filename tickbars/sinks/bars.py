@@ -63,12 +63,32 @@ def write_dict_lines(df: DataFrame, path: str, overwrite: bool = False) -> None:
 
 
 def read_dict_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read dict-style bar lines back (values as written, ``None`` as NULL)."""
-    text = spark.read.text(path)
-    as_json = F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(F.col("value"), "'", '"'), r"\bNone\b", "null"), r"\bnan\b", "NaN"
-    )
-    return text.select(F.from_json(as_json, schema, {"allowNonNumericNumbers": "true"}).alias("r")).select("r.*")
+    """Read dict-style lines written by ``write_dict_lines`` back into typed rows.
+
+    ``schema`` names the keys in written order.  Each value is the text
+    between its key and the next one; quoted strings are unescaped, ``None``
+    becomes NULL and ``nan`` NaN, and the rest is cast to the field type.
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    text = F.col("value")
+    cols = []
+    for i, (name, dtype) in enumerate(fields):
+        end = f", '{fields[i + 1][0]}': " if i + 1 < len(fields) else "}"
+        pattern = "^.*?" + _quote_re(f"'{name}': ") + "(.*?)" + _quote_re(end) + ("" if i + 1 < len(fields) else "$")
+        raw = F.regexp_extract(text, pattern, 1)
+        if dtype.strip() == "string":
+            inner = F.regexp_replace(F.regexp_replace(F.substring(raw, 2, 1 << 30), "'$", ""), r"\\(.)", "$1")
+            value = F.when(raw == F.lit("None"), F.lit(None)).otherwise(inner)
+        else:
+            value = F.when(raw == F.lit("None"), F.lit(None)).otherwise(
+                F.when(raw == F.lit("nan"), F.lit("NaN")).otherwise(raw)
+            ).cast(dtype.strip())
+        cols.append(value.alias(name))
+    return spark.read.text(path).select(*cols)
+
+
+def _quote_re(text: str) -> str:
+    return "".join("\\" + c if c in r"\.^$|?*+()[]{}" else c for c in text)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
