@@ -173,3 +173,17 @@ def test_command_line_roll_up_and_watch(spark, tmp):
     main(args)
     table = read_bars(spark, f"{tmp}/table").select(F.date_format("bar_start", "yyyy-MM-dd HH:mm:ss"), *BAR_SCHEMA_VALUES)
     assert rows(table) == fx.ONE_SERIES_BARS
+
+
+def test_quarantine_mode_with_no_bad_lines(spark, tmp):
+    write(f"{tmp}/in/a.csv", fx.ONE_SERIES_CSV)
+    got = run_job(spark, tmp, f"{tmp}/in/*", file_type="csv", quarantine=f"{tmp}/quarantine")
+    assert rows(got) == fx.ONE_SERIES_BARS
+    assert spark.read.parquet(f"{tmp}/quarantine/lines").count() == 0
+
+
+def test_quarantine_mode_with_only_bad_lines(spark, tmp):
+    write(f"{tmp}/in/a.csv", ["bad line", ""])
+    got = run_job(spark, tmp, f"{tmp}/in/*", file_type="csv", quarantine=f"{tmp}/quarantine")
+    assert got.count() == 0
+    assert spark.read.parquet(f"{tmp}/quarantine/lines").count() == 2

@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbars.functions.times import use_utc, width_micros
 from tickbars.operators.bars import ohlcv, rebar
 from tickbars.plans.bar_lines import INSTRUMENT as BAR_INSTRUMENT, as_text, check_width, strict_bar_lines
-from tickbars.plans.tick_lines import QUARANTINE_COLUMNS, TICK_COLUMNS, quarantine_split, strict_bars
+from tickbars.plans.tick_lines import (
+    QUARANTINE_COLUMNS,
+    QUARANTINE_SCHEMA,
+    TICK_COLUMNS,
+    quarantine_split,
+    read_landed,
+    strict_bars,
+)
 from tickbars.sinks.bars import bar_text_frame, write_dict_lines, write_json_lines
 from tickbars.sources.lines import codec_name, line_order, read_lines
 from tickbars.sources.ticks import parse_ticks
@@ -88,9 +95,11 @@ def ticks_to_bar_files(
         tick_cols = [*TICK_COLUMNS, *([instrument] if instrument else [])]
         staged = f"{quarantine.rstrip('/')}/_landed"
         ticks_dir, bad_dir = quarantine_split(parsed, staged, instrument)
-        bad = spark.read.parquet(bad_dir).select(*QUARANTINE_COLUMNS)
+        bad = read_landed(spark, bad_dir, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
         bad.write.mode("overwrite" if overwrite else "errorifexists").parquet(f"{quarantine.rstrip('/')}/lines")
-        ticks = spark.read.parquet(ticks_dir).select(*tick_cols)
+        tick_schema = "file_name string, line_no bigint, ts timestamp, ask double, bid double, volume double"
+        tick_schema += f", {instrument} string" if instrument else ""
+        ticks = read_landed(spark, ticks_dir, tick_schema).select(*tick_cols)
         bars = bar_text_frame(
             ohlcv(ticks, width, instrument=instrument, seq=["file_name", "line_no"]), instrument=instrument
         )

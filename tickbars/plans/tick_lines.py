@@ -22,9 +22,11 @@ from tickbars.plans.sql_parts import csv_tick_lines, json_tick_lines, tick_bars
 from tickbars.sinks.bars import bar_text_frame, read_dict_lines, write_dict_lines, write_json_lines
 from tickbars.sources.lines import line_order
 from tickbars.sources.ticks import csv_ticks, json_ticks, parse_ticks
+from tickbars.storage import exists
 
 TICK_COLUMNS = ["file_name", "line_no", "ts", "ask", "bid", "volume"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 BAR_TEXT_SCHEMA = "timestamp string, open double, high double, low double, close double, volume bigint"
 WIDTH = 300
 
@@ -60,16 +62,22 @@ def quarantine_split(parsed: DataFrame, out: str, instrument: str | None = None)
     return f"{out}/kind=tick", f"{out}/kind=quarantine"
 
 
+def read_landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A landed table; empty when its partition holds no rows (and so was never written)."""
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def _read_ticks(spark: SparkSession, folder: str, instrument: str | None) -> DataFrame:
-    cols = [*TICK_COLUMNS, *([instrument] if instrument else [])]
     schema = "file_name string, line_no bigint, ts timestamp, ask double, bid double, volume double"
     if instrument:
         schema += f", {instrument} string"
-    return spark.read.schema(schema).parquet(folder).select(*cols)
+    return read_landed(spark, folder, schema)
 
 
 def _read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("file_name string, line_no bigint, line string, reason string").parquet(folder)
+    return read_landed(spark, folder, QUARANTINE_SCHEMA)
 
 
 def land_with_quarantine(
