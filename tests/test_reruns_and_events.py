@@ -42,3 +42,12 @@ def test_event_bars(spark, data_dir, name):
     bars = events.event_value_bars(spark, folder)
     assert bars.count() == EVENT_BAR_COUNTS[name]
     assert_same(bars, duck(folder), events.EVENT_VALUE_BARS_SQL)
+
+
+def test_jobs_on_empty_quotes(spark, tmp):
+    empty = os.path.join(tmp, "empty")
+    schema = "quote_id bigint, ts timestamp, received_at timestamp, symbol string, ask double, bid double, volume double"
+    spark.createDataFrame([], schema).write.parquet(os.path.join(empty, "quotes.parquet"))
+    assert quotes.late_tick_bar_upsert(spark, empty).count() == 0
+    assert quotes.bars_partitioned_by_day(spark, empty).count() == 0
+    assert quotes.quote_bars_by_instrument(spark, empty).count() == 0

@@ -83,7 +83,7 @@ def bars_partitioned_by_day(spark: SparkSession, folder: str, table: str | None
     bars = quote_bars(quotes(spark, folder)).withColumn("bar_date", F.to_date("bar_start"))
     table = table or output_folder(spark, "bars_partitioned_by_day")
     write_partitioned(bars, table, ["bar_date"])
-    return spark.read.parquet(table).select(*KEYS[:1], "bar_start", *BAR_VALUES, "bar_date")
+    return spark.read.schema(bars.schema).parquet(table).select(*KEYS[:1], "bar_start", *BAR_VALUES, "bar_date")
 
 
 def late_tick_bar_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -103,11 +103,13 @@ def late_tick_bar_upsert(spark: SparkSession, folder: str, table: str | None = N
     q = quotes(spark, folder).withColumn(ARRIVAL, F.to_date("received_at"))
     partial = ohlcv(q, WIDTH, instrument=[ARRIVAL, INSTRUMENT], seq=SEQ, keys=True)
     partial.write.partitionBy(ARRIVAL).parquet(arrivals)
-    landed = spark.read.parquet(arrivals)
+    landed = spark.read.schema(partial.schema).parquet(arrivals)
     days = [r[0] for r in landed.select(ARRIVAL).distinct().orderBy(ARRIVAL).collect()]
     for day in days:
         day_bars = landed.where(F.col(ARRIVAL) == F.lit(day)).drop(ARRIVAL)
         upsert(spark, table, day_bars, KEYS, day.toordinal(), materialized=True)
+    if not days:
+        return spark.createDataFrame([], partial.select(*KEYS, *BAR_VALUES).schema)
     return read_bars(spark, table).select(*KEYS, *BAR_VALUES)
 
 
