@@ -58,11 +58,13 @@ def upsert(
     time: str = "bar_start",
     staging_root: str | None = None,
     materialized: bool = False,
+    days: Sequence | None = None,
 ) -> None:
     """Merge partial bars (``ohlcv(..., keys=True)``) into the keyed table at ``table``.
 
     The batch's partial bars are staged once (unless ``materialized`` says
-    they are already stored), the touched days are read from them, and the
+    they are already stored), the touched days are read from them (or given
+    as ``days``, the UTC dates of the batch's bar starts), and the
     table's rows of those days are merged with them and written back with a
     dynamic partition overwrite: tasks read the old files of a day before the
     commit swaps in the new ones, so a failed job leaves the table as it was.
@@ -78,7 +80,8 @@ def upsert(
         staging = f"{(staging_root or table.rstrip('/') + '_staging').rstrip('/')}/batch-{batch_id}"
         staged.write.mode("overwrite").parquet(staging)
         staged = spark.read.schema(staged.schema).parquet(staging)
-    days = sorted(r[0] for r in staged.select(DATE).distinct().collect())
+    if days is None:
+        days = sorted(r[0] for r in staged.select(DATE).distinct().collect())
     if days:
         if exists(spark, table):
             current = spark.read.parquet(table).where(F.col(DATE).isin(days))

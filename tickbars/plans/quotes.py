@@ -104,10 +104,14 @@ def late_tick_bar_upsert(spark: SparkSession, folder: str, table: str | None = N
     partial = ohlcv(q, WIDTH, instrument=[ARRIVAL, INSTRUMENT], seq=SEQ, keys=True)
     partial.write.partitionBy(ARRIVAL).parquet(arrivals)
     landed = spark.read.schema(partial.schema).parquet(arrivals)
-    days = [r[0] for r in landed.select(ARRIVAL).distinct().orderBy(ARRIVAL).collect()]
+    # Arrival days and the bar dates each one touches: one small job for all runs.
+    touched: dict = {}
+    for arrival, bar_date in landed.select(ARRIVAL, F.to_date("bar_start")).distinct().collect():
+        touched.setdefault(arrival, []).append(bar_date)
+    days = sorted(touched)
     for day in days:
         day_bars = landed.where(F.col(ARRIVAL) == F.lit(day)).drop(ARRIVAL)
-        upsert(spark, table, day_bars, KEYS, day.toordinal(), materialized=True)
+        upsert(spark, table, day_bars, KEYS, day.toordinal(), materialized=True, days=sorted(touched[day]))
     if not days:
         return spark.createDataFrame([], partial.select(*KEYS, *BAR_VALUES).schema)
     return read_bars(spark, table).select(*KEYS, *BAR_VALUES)
