@@ -20,10 +20,6 @@ whole file per task, so each must fit in a task's memory (and under 2 GiB).
 
 from __future__ import annotations
 
-import bz2
-import gzip
-import lzma
-import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -32,13 +28,8 @@ from pyspark.sql import functions as F
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
-# Codec names accepted when forcing a codec, with the decoder for each.
-_CODECS = {
-    "gzip": lambda b: gzip.decompress(b),
-    "bzip2": lambda b: bz2.decompress(b),
-    "deflate": lambda b: zlib.decompress(b),
-    "xz": lambda b: lzma.decompress(b),
-}
+# Codec names accepted when forcing a codec.
+_CODECS = ("gzip", "bzip2", "deflate", "xz")
 _ALIASES = {"gz": "gzip", "bz2": "bzip2", "zlib": "deflate"}
 AUTO = {None, "", "auto"}
 UNCOMPRESSED = {"none", "uncompressed"}
@@ -116,38 +107,44 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_text(data: bytes) -> list[str]:
-    text = data.decode("utf-8", errors="replace")
-    if text.endswith("\n"):
-        text = text[:-1]
-    if text == "":
-        return []
-    out = text.split("\n")
-    return [s[:-1] if s.endswith("\r") else s for s in out]
-
-
 def _read_forced(spark: SparkSession, paths: list[str], codec: str) -> DataFrame:
-    decode = _CODECS[codec]
-
     def decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Self-contained, so executors need only the standard library and pyarrow.
+        import bz2 as _bz2
+        import gzip as _gzip
+        import lzma as _lzma
+        import zlib as _zlib
+
+        import pyarrow as _pa
+
+        decode = {
+            "gzip": _gzip.decompress,
+            "bzip2": _bz2.decompress,
+            "deflate": _zlib.decompress,
+            "xz": _lzma.decompress,
+        }[codec]
+
+        def split_text(data: bytes) -> list[str]:
+            text = data.decode("utf-8", errors="replace")
+            if text.endswith("\n"):
+                text = text[:-1]
+            if text == "":
+                return []
+            return [s[:-1] if s.endswith("\r") else s for s in text.split("\n")]
+
         for batch in batches:
             names, nos, texts = [], [], []
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                lines = _split_text(decode(content)) if content else []
+                lines = split_text(decode(content)) if content else []
                 names.extend([path] * len(lines))
                 nos.extend(range(1, len(lines) + 1))
                 texts.extend(lines)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), pa.array(nos, pa.int64()), pa.array(texts, pa.string())],
+            yield _pa.RecordBatch.from_arrays(
+                [_pa.array(names, _pa.string()), _pa.array(nos, _pa.int64()), _pa.array(texts, _pa.string())],
                 names=["file_name", "line_no", "line"],
             )
 
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
-        .load(paths)
-        .select("path", "content")
-    )
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
     return files.mapInArrow(decompress, LINE_SCHEMA)
 
 
