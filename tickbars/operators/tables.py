@@ -90,7 +90,7 @@ def upsert(
             both = current.select(*cols, DATE, LAST_BATCH).unionByName(fresh)
         else:
             both = staged
-        write_partitioned(merge_partial_bars(both, [*keys, DATE]), table, [DATE])
+        write_partitioned(merge_partial_bars(both, [*keys, DATE]), table, [DATE], spread_by=keys, files_per_partition=4)
     if staging is not None:
         delete_own(spark, staging)
 

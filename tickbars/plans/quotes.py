@@ -82,7 +82,7 @@ def bars_partitioned_by_day(spark: SparkSession, folder: str, table: str | None
     """300 s bars per symbol written as a table partitioned by UTC date; reruns replace whole days."""
     bars = quote_bars(quotes(spark, folder)).withColumn("bar_date", F.to_date("bar_start"))
     table = table or output_folder(spark, "bars_partitioned_by_day")
-    write_partitioned(bars, table, ["bar_date"])
+    write_partitioned(bars, table, ["bar_date"], spread_by=KEYS)
     return spark.read.schema(bars.schema).parquet(table).select(*KEYS[:1], "bar_start", *BAR_VALUES, "bar_date")
 
 
