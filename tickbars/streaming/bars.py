@@ -6,7 +6,7 @@ Two ways to keep bars from a stream:
   emitted once, when the watermark passes its end; ticks behind the
   watermark whose window is already final are dropped.  State is one
   partial bar per open window and series.
-* ``upsert_bars``/``upsert_lines``: every micro-batch aggregates its own
+* ``upsert_bars``, ``upsert_tick_lines``, ``upsert_bar_lines``: every micro-batch aggregates its own
   ticks into partial bars (with tie keys) and merges them into a keyed bar
   table (``operators.tables``).  No tick is ever dropped for lateness, and
   the merge is idempotent per batch id, so a restarted query that replays its
