@@ -51,3 +51,12 @@ def test_jobs_on_empty_quotes(spark, tmp):
     assert quotes.late_tick_bar_upsert(spark, empty).count() == 0
     assert quotes.bars_partitioned_by_day(spark, empty).count() == 0
     assert quotes.quote_bars_by_instrument(spark, empty).count() == 0
+
+
+def test_partitioned_write_bounds_files_per_day(spark, data_dir, tmp):
+    table = os.path.join(tmp, "bars")
+    quotes.bars_partitioned_by_day(spark, os.path.join(data_dir, "sf0.01"), table)
+    for day in os.listdir(table):
+        if day.startswith("bar_date="):
+            files = [f for f in os.listdir(os.path.join(table, day)) if f.endswith(".parquet")]
+            assert 1 <= len(files) <= 8
