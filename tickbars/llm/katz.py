@@ -36,8 +36,8 @@ from tickbars.llm.text import saved
 
 #: Words with short codes; their counts are sent to every task (about 1 MB).
 HEAD = 1 << 16
-#: Pair occurrences that one bucket holds on average, about 40 bytes each in memory.
-BUCKET_PAIRS = 4_000_000
+#: Pair occurrences that one bucket holds on average, about 150 bytes each while it is counted.
+BUCKET_PAIRS = 2_000_000
 #: Counts up to this one are discounted by Good-Turing; above it by a fixed small amount.
 SMALL = 5
 _LOST_ABOVE = 0.01
