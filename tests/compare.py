@@ -8,7 +8,10 @@ import os
 
 import duckdb
 
-TABLES = ["events", "quotes", "pair_csv_lines", "feed_csv_lines", "feed_json_lines", "bar_csv_lines", "bar_json_lines"]
+TABLES = [
+    "events", "quotes", "pair_csv_lines", "feed_csv_lines", "feed_json_lines", "bar_csv_lines", "bar_json_lines",
+    "venue_csv_lines", "gateway_json_lines",
+]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

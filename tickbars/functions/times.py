@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # ("20240304 0930152" is 09:30:15.2).
 TICK_TIME_FORMAT = "yyyyMMdd HHmmssSSSSSS"
 TICK_TIME_SHAPE = r"^[0-9]{8} [0-9]{7,12}$"
+# ISO tick times in UTC with 1 to 6 fraction digits.
+ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]'Z'"
+ISO_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}Z$"
 # Bar label text.
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

@@ -424,7 +424,7 @@ def window_bars(
     inst = _names(instrument)
     _check_names(inst, label)
     p = price_column(price)
-    priced = ticks.where(F.col(time).isNotNull() & p.isNotNull())
+    priced = as_instants(ticks, time).where(F.col(time).isNotNull() & p.isNotNull())
     okey, ckey = tie_keys(priced, time, seq)
     windowed = tumbling_window(priced, width, time=time)
     bars = windowed.groupBy(*[F.col(c) for c in inst], "window").agg(

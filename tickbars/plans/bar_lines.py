@@ -32,8 +32,8 @@ def check_width(width: float, from_width: float = INPUT_WIDTH) -> None:
         raise ValueError(f"bar width {width} s is not a whole multiple of the input width {from_width} s")
 
 
-def strict_bar_lines(lines: DataFrame, file_type: str) -> DataFrame:
-    parsed = parse_bars(lines, file_type, INSTRUMENT)
+def strict_bar_lines(lines: DataFrame, file_type: str, instrument: str | None = INSTRUMENT) -> DataFrame:
+    parsed = parse_bars(lines, file_type, instrument)
     return require_valid(parsed, ["bar_start", "open", "high", "low", "close", "volume"])
 
 
@@ -44,8 +44,8 @@ def rolled(lines: DataFrame, file_type: str, width: float, keys: bool = False) -
     return rebar(bars, width, from_width=INPUT_WIDTH, instrument=INSTRUMENT, seq=line_order(lines), keys=keys)
 
 
-def as_text(bars: DataFrame) -> DataFrame:
-    return bars.select(format_time("bar_start").alias("timestamp"), *BAR_VALUES, INSTRUMENT)
+def as_text(bars: DataFrame, instrument: str | None = INSTRUMENT) -> DataFrame:
+    return bars.select(format_time("bar_start").alias("timestamp"), *BAR_VALUES, *([instrument] if instrument else []))
 
 
 def rebar_to_files(spark: SparkSession, lines: DataFrame, file_type: str, width: float, name: str) -> DataFrame:

@@ -21,25 +21,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbars.functions.checks import check_instrument
 from tickbars.functions.times import use_utc, width_micros
 from tickbars.operators.bars import ohlcv, rebar
-from tickbars.plans.bar_lines import INSTRUMENT as BAR_INSTRUMENT, as_text, check_width, strict_bar_lines
+from tickbars.plans.bar_lines import as_text, check_width, strict_bar_lines
 from tickbars.plans.tick_lines import (
     QUARANTINE_COLUMNS,
-    QUARANTINE_SCHEMA,
-    TICK_COLUMNS,
     quarantine_split,
     read_landed,
     strict_bars,
 )
 from tickbars.sinks.bars import bar_text_frame, write_dict_lines, write_json_lines
-from tickbars.sources.lines import codec_name, line_order, read_lines
+from tickbars.sources.lines import codec_name, line_order, number_lines, read_lines
 from tickbars.sources.ticks import parse_ticks
-from tickbars.storage import delete_own, exists
+from tickbars.storage import delete_own, exists, new_folder
 from tickbars.streaming.bars import line_stream, upsert_tick_lines
 
 FILE_TYPES = ("csv", "json")
 OUTPUT_FORMATS = ("json", "dict")
+PRICES = ("ask", "bid", "mid")
 
 
 def _check_output(spark: SparkSession, output: str, overwrite: bool) -> None:
@@ -74,8 +74,13 @@ def ticks_to_bar_files(
     source_tz: str = "UTC",
     output_format: str = "json",
     quarantine: str | None = None,
+    time_format: str | None = None,
+    price: str = "ask",
 ) -> None:
     """Run the tick-file to bar-file job (see the module docstring)."""
+    check_instrument(instrument)
+    if price not in PRICES:
+        raise ValueError(f"price must be ask, bid or mid, got {price!r}")
     if file_type not in FILE_TYPES:
         raise ValueError(f"input file type must be csv or json, got {file_type!r}")
     if output_format not in OUTPUT_FORMATS:
@@ -86,24 +91,30 @@ def ticks_to_bar_files(
     use_utc(spark)
     if quarantine is None:
         lines = read_lines(spark, input_pattern, compression, numbered=False)
-        bars = strict_bars(lines, file_type, instrument, width, source_tz)
+        bars = strict_bars(lines, file_type, instrument, width, source_tz, time_format, price)
+        _write(bars, output, output_format, overwrite)
     else:
         _check_output(spark, quarantine, overwrite)
-        lines = read_lines(spark, input_pattern, compression, numbered=True)
-        parsed = parse_ticks(lines, file_type, instrument, source_tz)
-        # One pass over the text lands both the ticks and the quarantined lines.
-        tick_cols = [*TICK_COLUMNS, *([instrument] if instrument else [])]
-        staged = f"{quarantine.rstrip('/')}/_landed"
-        ticks_dir, bad_dir = quarantine_split(parsed, staged, instrument)
-        bad = read_landed(spark, bad_dir, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
-        bad.write.mode("overwrite" if overwrite else "errorifexists").parquet(f"{quarantine.rstrip('/')}/lines")
-        tick_schema = "file_name string, line_no bigint, ts timestamp, ask double, bid double, volume double"
-        tick_schema += f", {instrument} string" if instrument else ""
-        ticks = read_landed(spark, ticks_dir, tick_schema).select(*tick_cols)
-        bars = bar_text_frame(
-            ohlcv(ticks, width, instrument=instrument, seq=["file_name", "line_no"]), instrument=instrument
-        )
-    _write(bars, output, output_format, overwrite)
+        lines = read_lines(spark, input_pattern, compression, numbered=False)
+        parsed = parse_ticks(lines, file_type, instrument, source_tz, time_format)
+        # One pass over the text lands both the ticks and the quarantined lines, in a folder of this run's own.
+        staged = new_folder(spark, "landed")
+        try:
+            ticks_dir, bad_dir = quarantine_split(parsed, staged, instrument)
+            place = "line_no bigint" if "line_no" in lines.columns else "split_start bigint, split_row bigint"
+            symbol = f", `{instrument}` string" if instrument else ""
+            ticks = read_landed(spark, ticks_dir, f"file_name string, {place}, ts timestamp, ask double, bid double, volume double{symbol}")
+            bad = read_landed(spark, bad_dir, f"file_name string, {place}, line string, reason string")
+            if "line_no" not in lines.columns:
+                position = ["file_name", "split_start", "split_row"]
+                bad = number_lines(bad, of=ticks.select(*position).unionAll(bad.select(*position)))
+            bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite" if overwrite else "errorifexists").parquet(
+                f"{quarantine.rstrip('/')}/lines"
+            )
+            bars = ohlcv(ticks, width, price=price, instrument=instrument, seq=line_order(ticks))
+            _write(bar_text_frame(bars, instrument=instrument), output, output_format, overwrite)
+        finally:
+            delete_own(spark, staged)
 
 
 def bar_files_to_bar_files(
@@ -115,17 +126,22 @@ def bar_files_to_bar_files(
     file_type: str = "csv",
     compression: str | None = None,
     overwrite: bool = False,
+    instrument: str | None = "symbol",
 ) -> None:
-    """Roll bar files up to ``width`` seconds and write them as JSON-line files."""
+    """Roll bar files up to ``width`` seconds and write them as JSON-line files.
+
+    With ``instrument=None`` the files hold one series and no instrument field.
+    """
+    check_instrument(instrument)
     if file_type not in FILE_TYPES:
         raise ValueError(f"input file type must be csv or json, got {file_type!r}")
     check_width(width, from_width)
     _check_output(spark, output, overwrite)
     use_utc(spark)
     lines = read_lines(spark, input_pattern, compression, numbered=False)
-    bars = strict_bar_lines(lines, file_type)
-    wide = rebar(bars, width, from_width=from_width, instrument=BAR_INSTRUMENT, seq=line_order(lines))
-    write_json_lines(as_text(wide), output, overwrite)
+    bars = strict_bar_lines(lines, file_type, instrument)
+    wide = rebar(bars, width, from_width=from_width, instrument=instrument, seq=line_order(lines))
+    _write(as_text(wide, instrument), output, "json", overwrite)
 
 
 def watch_ticks_to_bar_table(
@@ -148,6 +164,7 @@ def watch_ticks_to_bar_table(
     """
     if file_type not in FILE_TYPES:
         raise ValueError(f"input file type must be csv or json, got {file_type!r}")
+    check_instrument(instrument)
     width_micros(width)
     use_utc(spark)
     lines = line_stream(spark, folder, files_per_batch)
@@ -164,13 +181,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--width", "-w", type=float, default=300, help="bar width in seconds (default 300)")
     parser.add_argument("--compression", "-c", default=None, help="auto (by extension), gzip, bzip2, deflate, xz or none")
     parser.add_argument("--file-type", "-ft", default="json", help="csv or json (default json)")
-    parser.add_argument("--instrument-column", "-ic", default=None, help="instrument field or key, if any")
+    parser.add_argument("--instrument-column", "-ic", default=None, help="instrument field or key, if any; with --from-bars the default is symbol, and none means one series")
     parser.add_argument("--source-tz", default="UTC", help="zone of the tick times (default UTC)")
     parser.add_argument("--output-format", default="json", help="json (default) or dict")
     parser.add_argument("--quarantine", default=None, help="folder for invalid lines instead of failing")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
     parser.add_argument("--from-bars", type=float, default=None, metavar="SECONDS",
-                        help="input holds bars of this width (instrument key symbol); roll them up to --width")
+                        help="input holds bars of this width; roll them up to --width")
+    parser.add_argument("--time-format", default=None, help="time pattern of the ticks, or iso (default yyyyMMdd HHmmss and fraction)")
+    parser.add_argument("--price", default="ask", choices=PRICES, help="price of the bars (default ask)")
     parser.add_argument("--watch", action="store_true", help="stream files landing in the input folder into a keyed bar table")
     parser.add_argument("--checkpoint", default=None, help="checkpoint folder for --watch")
     parser.add_argument("--continuous", action="store_true", help="with --watch, keep running as files land")
@@ -179,6 +198,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--file-type must be csv or json")
     if args.watch and not args.checkpoint:
         parser.error("--watch needs --checkpoint")
+    unused = {"--watch": ["compression", "overwrite", "output_format", "time_format", "price", "from_bars"],
+              "--from-bars": ["quarantine", "source_tz", "output_format", "time_format", "price", "checkpoint", "continuous"],
+              "tick files without --watch": ["checkpoint", "continuous"]}
+    mode = "--watch" if args.watch else "--from-bars" if args.from_bars is not None else "tick files without --watch"
+    for name in unused[mode]:
+        if getattr(args, name) != parser.get_default(name):
+            parser.error(f"--{name.replace('_', '-')} has no meaning with {mode}")
     width = int(args.width) if float(args.width).is_integer() else args.width
     spark = SparkSession.builder.appName("tickbars").getOrCreate()
     if args.watch:
@@ -190,6 +216,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         bar_files_to_bar_files(
             spark, args.input, args.output, width, from_width=args.from_bars, file_type=args.file_type,
             compression=args.compression, overwrite=args.overwrite,
+            instrument={None: "symbol", "none": None}.get(args.instrument_column, args.instrument_column),
         )
     else:
         ticks_to_bar_files(
@@ -204,6 +231,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             source_tz=args.source_tz,
             output_format=args.output_format,
             quarantine=args.quarantine,
+            time_format=args.time_format,
+            price=args.price,
         )
 
 

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.times import format_time
 from tickbars.operators.bars import BAR_VALUES, ohlcv
-from tickbars.operators.guards import invalid_rows, require_valid, valid_rows, verdicts
+from tickbars.operators.guards import require_valid, valid_rows, verdicts
 from tickbars.plans.common import output_folder, read_table
 from tickbars.plans.sql_parts import csv_tick_lines, json_tick_lines, tick_bars
 from tickbars.sinks.bars import bar_text_frame, read_dict_lines, write_dict_lines, write_json_lines
 from tickbars.sources.lines import line_order
 from tickbars.sources.ticks import csv_ticks, json_ticks, parse_ticks
-from tickbars.storage import exists
+from tickbars.storage import delete_own, exists
 
-TICK_COLUMNS = ["file_name", "line_no", "ts", "ask", "bid", "volume"]
+TICK_VALUES = ["ts", "ask", "bid", "volume"]
+TICK_COLUMNS = ["file_name", "line_no", *TICK_VALUES]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 BAR_TEXT_SCHEMA = "timestamp string, open double, high double, low double, close double, volume bigint"
@@ -37,20 +38,22 @@ def strict_bars(
     instrument: str | None = None,
     width: float = WIDTH,
     source_tz: str = "UTC",
+    time_format: str | None = None,
+    price: str = "ask",
 ) -> DataFrame:
     """Bars as text rows; any invalid line fails the job that consumes them."""
-    parsed = require_valid(parse_ticks(lines, file_type, instrument, source_tz), ["ts", "ask"])
-    bars = ohlcv(parsed, width, instrument=instrument, seq=line_order(lines), skip_unpriced=False)
+    parsed = require_valid(parse_ticks(lines, file_type, instrument, source_tz, time_format), ["ts", "ask", "bid"])
+    bars = ohlcv(parsed, width, price=price, instrument=instrument, seq=line_order(lines), skip_unpriced=False)
     return bar_text_frame(bars, instrument=instrument)
 
 
-def quarantine_split(parsed: DataFrame, out: str, instrument: str | None = None) -> tuple[str, str]:
+def quarantine_split(parsed: DataFrame, out: str, instrument: str | None = None, extra: tuple[str, ...] = ()) -> tuple[str, str]:
     """Land parsed lines in one pass: valid ticks and quarantined lines.
 
     One write, partitioned by ``kind``, holds both tables; returns the folders
     of the tick table and of the quarantine table.
     """
-    tick_cols = [*TICK_COLUMNS, *([instrument] if instrument else [])]
+    tick_cols = [*line_order(parsed), *TICK_VALUES, *([instrument] if instrument else []), *extra]
     valid = F.col("reason").isNull()
     landed = parsed.select(
         *tick_cols,
@@ -114,7 +117,7 @@ def csv_ticks_to_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_ticks_to_bars_by_instrument(spark: SparkSession, folder: str) -> DataFrame:
     """Venue tick CSV lines with a symbol field, strictly validated, to 300 s bars per symbol."""
-    bars = strict_bars(read_table(spark, folder, "feed_csv_lines"), "csv", instrument="symbol")
+    bars = strict_bars(read_table(spark, folder, "venue_csv_lines"), "csv", instrument="symbol")
     out = output_folder(spark, "csv_ticks_to_bars_by_instrument")
     write_json_lines(bars, out)
     return spark.read.schema(BAR_TEXT_SCHEMA + ", symbol string").json(out)
@@ -122,7 +125,7 @@ def csv_ticks_to_bars_by_instrument(spark: SparkSession, folder: str) -> DataFra
 
 def json_ticks_to_bars(spark: SparkSession, folder: str) -> DataFrame:
     """JSON-lines ticks, strictly validated, pooled into one series of 300 s bars."""
-    bars = strict_bars(read_table(spark, folder, "feed_json_lines"), "json")
+    bars = strict_bars(read_table(spark, folder, "gateway_json_lines"), "json")
     out = output_folder(spark, "json_ticks_to_bars")
     write_json_lines(bars, out)
     return spark.read.schema(BAR_TEXT_SCHEMA).json(out)
@@ -130,7 +133,7 @@ def json_ticks_to_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_ticks_to_bars_by_instrument(spark: SparkSession, folder: str) -> DataFrame:
     """JSON-lines ticks with a symbol key, strictly validated, to 300 s bars per symbol."""
-    bars = strict_bars(read_table(spark, folder, "feed_json_lines"), "json", instrument="symbol")
+    bars = strict_bars(read_table(spark, folder, "gateway_json_lines"), "json", instrument="symbol")
     out = output_folder(spark, "json_ticks_to_bars_by_instrument")
     write_json_lines(bars, out)
     return spark.read.schema(BAR_TEXT_SCHEMA + ", symbol string").json(out)
@@ -159,10 +162,14 @@ def csv_lines_to_tick_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_lines_to_tick_table(spark: SparkSession, folder: str) -> DataFrame:
     """Land JSON-lines ticks with their symbol as a typed tick table; one bad line fails the job."""
-    parsed = json_ticks(read_table(spark, folder, "feed_json_lines"), "symbol")
+    parsed = json_ticks(read_table(spark, folder, "gateway_json_lines"), "symbol")
     parsed = require_valid(parsed, ["ts", "ask", "bid", "volume", "symbol"])
     out = output_folder(spark, "json_lines_to_tick_table")
-    parsed.select(*TICK_COLUMNS, "symbol").write.mode("errorifexists").parquet(out)
+    try:
+        parsed.select(*TICK_COLUMNS, "symbol").write.mode("errorifexists").parquet(out)
+    except Exception:
+        delete_own(spark, out)
+        raise
     return spark.read.parquet(out)
 
 
@@ -202,21 +209,22 @@ def json_feed_to_tick_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid lines of both tick feeds counted per source table, file and reason."""
-    csv_bad = invalid_rows(csv_ticks(read_table(spark, folder, "feed_csv_lines"), "symbol"))
-    json_bad = invalid_rows(json_ticks(read_table(spark, folder, "feed_json_lines"), "symbol"))
+    csv_bad = csv_ticks(read_table(spark, folder, "feed_csv_lines"), "symbol").select("file_name", "reason")
+    json_bad = json_ticks(read_table(spark, folder, "feed_json_lines"), "symbol").select("file_name", "reason")
     both = csv_bad.withColumn("source", F.lit("feed_csv_lines")).unionByName(
         json_bad.withColumn("source", F.lit("feed_json_lines"))
     )
-    return both.groupBy("source", "file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    # counting the reason, instead of filtering on it, keeps the parse from being repeated in a pushed-down filter
+    counts = both.groupBy("source", "file_name", "reason").agg(F.count("reason").alias("lines"))
+    return counts.where("lines > 0")
 
 
 def file_by_file_csv_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The strict venue CSV bar job run once per file: failed files listed, passing files give bars.
 
     All runs share one scan.  Files with an invalid line are found by a small
-    aggregate, written to a list of failed files, and removed from the bars
-    with an anti join (broadcast by adaptive execution when the list is small).
-    Bars are grouped by file as well, so each file's bars are its own run's bars.
+    aggregate and written to a list; their bars, not their lines, are then
+    removed by an anti join.  Bars are grouped by file as well, so each file's bars are its own run's bars.
     """
     parsed = csv_ticks(read_table(spark, folder, "feed_csv_lines"), "symbol")
     failed = parsed.where(F.col("reason").isNotNull()).groupBy("file_name").agg(
@@ -225,8 +233,8 @@ def file_by_file_csv_runs(spark: SparkSession, folder: str) -> DataFrame:
     out = output_folder(spark, "file_by_file_csv_runs")
     failed.write.mode("errorifexists").parquet(f"{out}/failed_files")
     failed_files = spark.read.parquet(f"{out}/failed_files").select("file_name")
-    good = valid_rows(parsed).join(failed_files, "file_name", "left_anti")
-    bars = ohlcv(good, WIDTH, instrument=["file_name", "symbol"], seq="line_no")
+    bars = ohlcv(valid_rows(parsed), WIDTH, instrument=["file_name", "symbol"], seq="line_no")
+    bars = bars.join(failed_files, "file_name", "left_anti")
     return bars.select(
         format_time("bar_start").alias("timestamp"), *BAR_VALUES, "symbol", "file_name"
     )
@@ -247,6 +255,11 @@ def _valid_bars(parsed: str, instrument: str | None, group_extra: str = "", orde
     return tick_bars(src, WIDTH, "price", group, order)
 
 
+VENUE_CSV_BARS_SQL = _text_bars(_valid_bars(csv_tick_lines("venue_csv_lines", 5), "symbol"), "symbol")
+_GATEWAY = json_tick_lines("gateway_json_lines", "symbol")
+GATEWAY_BARS_SQL = _text_bars(_valid_bars(_GATEWAY, None), None)
+GATEWAY_BARS_BY_SYMBOL_SQL = _text_bars(_valid_bars(_GATEWAY, "symbol"), "symbol")
+GATEWAY_TICK_TABLE_SQL = f"SELECT file_name, line_no, make_timestamp(us) AS ts, ask, bid, volume, symbol FROM ({_GATEWAY})"
 _PAIR = csv_tick_lines("pair_csv_lines", 4)
 _FEED_CSV = csv_tick_lines("feed_csv_lines", 5)
 _FEED_JSON = json_tick_lines("feed_json_lines", "symbol")

@@ -12,14 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.checks import FIELD_COUNT, NOT_JSON, csv_fields, first_failure, is_json_object, number
-from tickbars.sources.ticks import STRICT_JSON
+from tickbars.functions.checks import (
+    FIELD_COUNT,
+    NOT_JSON,
+    SYMBOL_MISSING,
+    check_instrument,
+    csv_fields,
+    first_failure,
+    json_object,
+    number,
+)
 
 BAR_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 PRICE_FIELDS = ("open", "high", "low", "close")
 REASON = "reason"
-_CORRUPT = STRICT_JSON["columnNameOfCorruptRecord"]
 
 
 def _bar_time(text: Column) -> Column:
@@ -27,40 +34,44 @@ def _bar_time(text: Column) -> Column:
     return F.when(text.rlike(BAR_TIME_SHAPE), parsed)
 
 
-def _typed(texts: dict[str, Column], instrument: str) -> tuple[dict[str, Column], list[tuple[str, Column]]]:
+def _typed(texts: dict[str, Column]) -> tuple[dict[str, Column], list[tuple[str, Column]]]:
     start = _bar_time(texts["timestamp"])
-    prices = {k: number(texts[k]) for k in PRICE_FIELDS}
-    vol = texts["volume"].try_cast("bigint")
-    checks = [("timestamp", start.isNotNull())]
-    checks += [(k, prices[k].isNotNull()) for k in PRICE_FIELDS]
-    checks += [("volume", vol.isNotNull()), (instrument, texts[instrument].isNotNull())]
-    return {"bar_start": start, **prices, "volume": vol, instrument: texts[instrument]}, checks
+    values = {k: number(texts[k]) for k in PRICE_FIELDS} | {"volume": texts["volume"].try_cast("bigint")}
+    checks = [("timestamp", start.isNotNull()), *((k, v.isNotNull()) for k, v in values.items())]
+    return {"bar_start": start, **values}, checks
 
 
-def csv_bars(lines: DataFrame, instrument: str = "symbol") -> DataFrame:
-    """Parse headerless bar CSV lines."""
-    names = ["timestamp", *PRICE_FIELDS, "volume", instrument]
+def csv_bars(lines: DataFrame, instrument: str | None = "symbol") -> DataFrame:
+    """Parse headerless bar CSV lines; without ``instrument`` they have no seventh field."""
+    names = ["timestamp", *PRICE_FIELDS, "volume", *([instrument] if instrument else [])]
     count, fields = csv_fields(F.col("line"), len(names))
-    typed, checks = _typed(dict(zip(names, fields)), instrument)
+    texts = dict(zip(names, fields))
+    typed, checks = _typed(texts)
+    typed |= {instrument: texts[instrument]} if instrument else {}
     typed[REASON] = first_failure([(FIELD_COUNT, count == F.lit(len(names))), *checks])
     return lines.withColumns(typed)
 
 
-def json_bars(lines: DataFrame, instrument: str = "symbol") -> DataFrame:
-    """Parse JSON-lines bars; numbers may be JSON numbers or numeric strings."""
-    keys = ["timestamp", *PRICE_FIELDS, "volume", instrument]
-    schema = ", ".join(f"`{k}` string" for k in keys) + f", {_CORRUPT} string"
+def json_bars(lines: DataFrame, instrument: str | None = "symbol") -> DataFrame:
+    """Parse JSON-lines bars; numbers may be JSON numbers or numeric strings.
+
+    A null instrument is a series of its own, a missing one is a fault.
+    """
+    keys = ["timestamp", *PRICE_FIELDS, "volume"]
+    fields = [f"`{k}`:string" for k in keys] + ([f"`{instrument}`:variant"] if instrument else [])
     tmp = "_bar_json"
-    df = lines.withColumn(tmp, F.from_json(F.col("line"), schema, STRICT_JSON))
-    texts = {k: F.col(f"{tmp}.`{k}`") for k in keys}
-    typed, checks = _typed(texts, instrument)
-    ok_json = F.col(f"{tmp}.{_CORRUPT}").isNull() & F.col(tmp).isNotNull()
-    not_json = is_json_object(F.col("line"), F.when(ok_json, F.lit(None)).otherwise(F.lit("x")))
-    typed[REASON] = first_failure([(NOT_JSON, not_json), *checks])
+    df = lines.withColumn(tmp, json_object(F.col("line"), ", ".join(fields)))
+    typed, checks = _typed({k: F.col(f"{tmp}.`{k}`") for k in keys})
+    if instrument:
+        value = F.col(f"{tmp}.`{instrument}`")
+        typed[instrument] = F.variant_get(value, "$", "string")
+        checks.append((SYMBOL_MISSING, value.isNotNull()))
+    typed[REASON] = first_failure([(NOT_JSON, F.col(tmp).isNotNull()), *checks])
     return df.withColumns(typed).drop(tmp)
 
 
-def parse_bars(lines: DataFrame, file_type: str, instrument: str = "symbol") -> DataFrame:
+def parse_bars(lines: DataFrame, file_type: str, instrument: str | None = "symbol") -> DataFrame:
+    check_instrument(instrument)
     if file_type == "csv":
         return csv_bars(lines, instrument)
     if file_type == "json":

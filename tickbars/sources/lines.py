@@ -66,7 +66,7 @@ def read_lines(
     ``compression``: ``None``/``auto`` picks the codec from each file's
     extension; a codec name decodes every file with it; ``none`` reads bytes
     as they are.  ``numbered`` adds exact 1-based line numbers; that costs a
-    second, counting pass over the text, so strict bar jobs skip it.
+    second, counting pass and a join of every line, so no bar job asks for it.
     """
     codec = codec_name(compression)
     path_list = [paths] if isinstance(paths, str) else list(paths)
@@ -84,15 +84,15 @@ def read_lines(
     return df
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Exact 1-based line numbers for a frame from ``read_lines(numbered=False)``.
+def number_lines(lines: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Exact 1-based line numbers, in place of the split position.
 
-    Per split, one small aggregate gives the row count and first row id;
-    a window over the splits of each file gives the lines before a split.
-    The split table has one row per file split, so it is joined back by
-    hash; no per-line shuffle or sort is needed.
+    ``of`` holds all lines of the files that ``lines`` are a selection of
+    (default: ``lines`` themselves).  One small aggregate per file split gives
+    the lines before it, and only ``lines`` meet that table, so a job that
+    numbers just its quarantined lines moves no others.
     """
-    splits = lines.groupBy("file_name", "split_start").agg(
+    splits = (lines if of is None else of).groupBy("file_name", "split_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("split_row").alias("_first")
     )
     per_file = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
@@ -100,10 +100,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0)))
     joined = lines.join(splits, ["file_name", "split_start"])
+    rest = [c for c in lines.columns if c not in ("file_name", "split_start", "split_row")]
     return joined.select(
         "file_name",
         (F.col("_before") + F.col("split_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
-        "line",
+        *rest,
     )
 
 
@@ -146,8 +147,3 @@ def _read_forced(spark: SparkSession, paths: list[str], codec: str) -> DataFrame
 
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     return files.mapInArrow(decompress, LINE_SCHEMA)
-
-
-def lines_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored line table (``file_name, line_no, line``)."""
-    return spark.read.parquet(path).select("file_name", "line_no", "line")

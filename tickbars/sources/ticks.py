@@ -27,34 +27,30 @@ from tickbars.functions.checks import (
     NUMBER_FIELDS,
     SYMBOL_MISSING,
     TIMESTAMP,
+    check_instrument,
     first_failure,
-    is_json_object,
+    json_object,
     number,
     tick_time,
 )
 
 REASON = "reason"
-_CORRUPT = "_corrupt_record"
 _SPLIT = "_fields"
-# Standard JSON only: no single-quoted strings, no NaN or Infinity literals.
-STRICT_JSON = {
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
 
 
-def csv_ticks(lines: DataFrame, instrument: str | None = None, source_tz: str = "UTC") -> DataFrame:
+def csv_ticks(
+    lines: DataFrame, instrument: str | None = None, source_tz: str = "UTC", time_format: str | None = None
+) -> DataFrame:
     """Parse headerless CSV tick lines; ``instrument`` names a fifth field.
 
     The parse is staged (split once, parse each field once, then the checks
     over the parsed values) so no expression is evaluated twice per line.
     """
+    check_instrument(instrument)
     n = 5 if instrument else 4
     parts = F.col(_SPLIT)
     staged = lines.withColumn(_SPLIT, F.split(F.col("line"), ",", -1))
-    fields = {"_n": F.size(parts), "ts": tick_time(F.get(parts, 0), source_tz)}
+    fields = {"_n": F.size(parts), "ts": tick_time(F.get(parts, 0), source_tz, time_format)}
     fields.update({name: number(F.get(parts, i + 1)) for i, name in enumerate(NUMBER_FIELDS)})
     if instrument:
         fields[instrument] = F.get(parts, 4)
@@ -64,27 +60,28 @@ def csv_ticks(lines: DataFrame, instrument: str | None = None, source_tz: str =
     return staged.withColumn(REASON, first_failure(checks)).drop(_SPLIT, "_n")
 
 
-def json_ticks(lines: DataFrame, instrument: str | None = None, source_tz: str = "UTC") -> DataFrame:
+def json_ticks(
+    lines: DataFrame, instrument: str | None = None, source_tz: str = "UTC", time_format: str | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Parse JSON-lines ticks; ``instrument`` names the key of the series.
 
-    One ``from_json`` per line into a struct; fields and checks read the struct.
+    Keys in ``extra`` come along as text, NULL where absent.
     """
-    fields = ["`timestamp` string", "ask string", "bid string", "volume string"]
+    check_instrument(instrument)
+    fields = ["`timestamp`:string", "ask:string", "bid:string", "volume:string", *(f"`{k}`:string" for k in extra)]
     if instrument:
-        fields.append(f"`{instrument}` variant")
-    fields.append(f"{_CORRUPT} string")
-    parsed = F.from_json(F.col("line"), ", ".join(fields), STRICT_JSON)
+        fields.append(f"`{instrument}`:variant")
     tmp = "_tick_json"
-    staged = lines.withColumn(tmp, parsed)
+    staged = lines.withColumn(tmp, json_object(F.col("line"), ", ".join(fields)))
 
     def j(key: str):
         return F.col(f"{tmp}.`{key}`")
 
-    ok_json = j(_CORRUPT).isNull() & F.col(tmp).isNotNull()
     typed = {
-        "_obj": is_json_object(F.col("line"), F.when(ok_json, F.lit(None)).otherwise(F.lit("x"))),
-        "ts": tick_time(j("timestamp"), source_tz),
+        "_obj": F.col(tmp).isNotNull(),
+        "ts": tick_time(j("timestamp"), source_tz, time_format),
         **{name: number(j(name)) for name in NUMBER_FIELDS},
+        **{k: j(k) for k in extra},
     }
     if instrument:
         typed["_has_symbol"] = j(instrument).isNotNull()
@@ -97,10 +94,12 @@ def json_ticks(lines: DataFrame, instrument: str | None = None, source_tz: str =
     return staged.withColumn(REASON, first_failure(checks)).drop("_obj", "_has_symbol")
 
 
-def parse_ticks(lines: DataFrame, file_type: str, instrument: str | None = None, source_tz: str = "UTC") -> DataFrame:
+def parse_ticks(
+    lines: DataFrame, file_type: str, instrument: str | None = None, source_tz: str = "UTC", time_format: str | None = None
+) -> DataFrame:
     """Dispatch on ``file_type`` (``csv`` or ``json``)."""
     if file_type == "csv":
-        return csv_ticks(lines, instrument, source_tz)
+        return csv_ticks(lines, instrument, source_tz, time_format)
     if file_type == "json":
-        return json_ticks(lines, instrument, source_tz)
+        return json_ticks(lines, instrument, source_tz, time_format)
     raise ValueError(f"input file type must be csv or json, got {file_type!r}")

@@ -26,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.functions.aggregates import close_price, high_price, low_price, open_price, price_column, tick_volume, tie_keys
 from tickbars.functions.times import width_micros
-from tickbars.operators.bars import BAR_VALUES, ohlcv, rebar
+from tickbars.operators.bars import BAR_VALUES, as_instants, ohlcv, rebar
 from tickbars.operators.guards import invalid_rows, require_valid, valid_rows
 from tickbars.operators.tables import upsert
 from tickbars.sources.bar_files import parse_bars
-from tickbars.sources.lines import number_lines
+from tickbars.sources.lines import line_order, number_lines
 from tickbars.sources.ticks import parse_ticks
 
 
@@ -48,7 +48,7 @@ def append_bars(
     w_us = width_micros(width)
     inst = [instrument] if isinstance(instrument, str) else list(instrument or [])
     p = price_column(price)
-    timed = ticks.withWatermark(time, delay).where(F.col(time).isNotNull() & p.isNotNull())
+    timed = as_instants(ticks, time).withWatermark(time, delay).where(F.col(time).isNotNull() & p.isNotNull())
     okey, ckey = tie_keys(timed, time, seq)
     bars = timed.groupBy(*inst, F.window(F.col(time), f"{w_us} microseconds").alias("window")).agg(
         open_price(p, okey).alias("open"),
@@ -125,8 +125,8 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     )
 
 
-def _numbered(batch: DataFrame) -> DataFrame:
-    return number_lines(batch.withColumn("split_row", F.monotonically_increasing_id()))
+def _placed(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("split_row", F.monotonically_increasing_id())
 
 
 def upsert_tick_lines(
@@ -152,14 +152,15 @@ def upsert_tick_lines(
     keys = [*([instrument] if instrument else []), "bar_start"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_ticks(_numbered(batch), file_type, instrument, source_tz)
+        lines = _placed(batch)
+        parsed = parse_ticks(lines, file_type, instrument, source_tz)
         if quarantine is None:
             good = require_valid(parsed, ["ts", "ask"])
         else:
-            bad = invalid_rows(parsed)
+            bad = number_lines(invalid_rows(parsed, columns=[*line_order(lines), "line"]), of=lines)
             bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
             good = valid_rows(parsed)
-        partial = ohlcv(good, width, instrument=instrument, seq=["file_name", "line_no"], keys=True)
+        partial = ohlcv(good, width, instrument=instrument, seq=line_order(lines), keys=True)
         upsert(spark, table, partial, keys, batch_id)
 
     run_batches(lines, handle, checkpoint, continuous)
@@ -181,10 +182,11 @@ def upsert_bar_lines(
         raise ValueError(f"bar width {width} s is not a whole multiple of the input width {from_width} s")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = _placed(batch)
         parsed = require_valid(
-            parse_bars(_numbered(batch), file_type, instrument), ["bar_start", "open", "high", "low", "close", "volume"]
+            parse_bars(lines, file_type, instrument), ["bar_start", "open", "high", "low", "close", "volume"]
         )
-        partial = rebar(parsed, width, from_width=from_width, instrument=instrument, seq=["file_name", "line_no"], keys=True)
+        partial = rebar(parsed, width, from_width=from_width, instrument=instrument, seq=line_order(lines), keys=True)
         upsert(spark, table, partial, [instrument, "bar_start"], batch_id)
 
     run_batches(lines, handle, checkpoint)
