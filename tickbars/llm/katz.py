@@ -41,7 +41,7 @@ BUCKET_PAIRS = 2_000_000
 #: Counts up to this one are discounted by Good-Turing; above it by a fixed small amount.
 SMALL = 5
 _LOST_ABOVE = 0.01
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 8 << 20
 _TAIL = np.uint64(1 << 63)
 END = np.uint64(1)
 _ODD, _BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -278,9 +278,9 @@ def _count_pairs(model, buckets: int):
             count[~head] = np.bincount(word, learned[~head]).astype(np.int64)[word]
 
         one = order[starts]  # one entry per kind of pair
-        known = seen > 0
-        h, w, r = first[one][known], second[one][known], seen[known]
-        share = words.probability(count[one][known])
+        one = one[seen > 0]
+        h, w, r = first[one], second[one], seen[seen > 0]
+        share = words.probability(count[one])
         out.append(("counts", int(key[0].as_py()), 0, len(h), _pack(h, w, r.astype(np.uint32))))
         out += [("kinds", k, 0, int((r == k).sum()), None) for k in range(1, SMALL + 2)]
         # sums per first word, made here so that a very common one sends one entry
@@ -288,35 +288,32 @@ def _count_pairs(model, buckets: int):
         size = np.minimum(r, SMALL + 1)
         sums = [np.bincount(group, size == k, len(at)).astype(np.uint32) for k in range(1, SMALL + 2)]
         firsts, shares = h[by[at]], np.bincount(group, share, len(at))
+        del order, one, second, w, by, group, size, learned
         place = (_mixed(firsts) % np.uint64(buckets)).astype(np.int64)
         for k in np.unique(place):
             own = place == k
             out.append(("firsts", int(k), 0, int(own.sum()), _pack(firsts[own], shares[own], *(s[own] for s in sums))))
 
-        r = seen[pair]
-        base = times * np.log10((count + 0.1) / (words.total + 0.1 * (words.distinct + 1)))
-        score = np.where(
-            r > 0,
-            np.log10(np.where(r > SMALL, r - _LOST_ABOVE, np.maximum(r, 1))),
-            np.log10(words.probability(count)),
-        ) - np.log10(np.maximum(count, 1))
-        score *= times
         low = 0
-        for b, part in zip(blocks, parts):
+        for b in blocks:  # a block at a time, which keeps the scores of the whole bucket out of memory
             own = slice(low, low + b["n"])
             low += b["n"]
-            lone = r[own] == 0
+            c, r, t, h, text = count[own], seen[pair[own]], times[own], first[own], doc[own]
+            lone = r == 0
             if lone.any():
-                h, d, t = first[own][lone], doc[own][lone] >> 1, times[own][lone]
-                place = (_mixed(h) % np.uint64(buckets)).astype(np.int64)
+                unseen, d, n = h[lone], text[lone] >> 1, t[lone]
+                place = (_mixed(unseen) % np.uint64(buckets)).astype(np.int64)
                 for k in np.unique(place):
                     some = place == k
-                    out.append(("unseen", int(k), b["batch"], int(some.sum()), _pack(d[some].astype(np.uint32), h[some], t[some])))
-            at = np.flatnonzero(np.diff(doc[own], prepend=np.uint32(0xFFFFFFFF)))
-            total = lambda x: np.add.reduceat(x[own], at)
-            small = [total(times * (r == k)).astype(np.uint32) for k in range(1, SMALL + 1)]
-            sums = (total(base), total(score), total(times * (count > 0)).astype(np.uint32), *small)
-            out.append(("scores", b["batch"], b["batch"], len(at), _pack((doc[own][at] >> 1).astype(np.uint32), *sums)))
+                    out.append(("unseen", int(k), b["batch"], int(some.sum()), _pack(d[some].astype(np.uint32), unseen[some], n[some])))
+            base = t * np.log10((c + 0.1) / (words.total + 0.1 * (words.distinct + 1)))
+            share = np.where(r > SMALL, r - _LOST_ABOVE, np.maximum(r, 1))
+            score = t * (np.log10(np.where(lone, words.probability(c), share)) - np.log10(np.maximum(c, 1)))
+            at = np.flatnonzero(np.diff(text, prepend=np.uint32(0xFFFFFFFF)))
+            small = [np.add.reduceat(t * (r == k), at).astype(np.uint32) for k in range(1, SMALL + 1)]
+            known = np.add.reduceat(t * (c > 0), at).astype(np.uint32)
+            sums = (np.add.reduceat(base, at), np.add.reduceat(score, at), known, *small)
+            out.append(("scores", b["batch"], b["batch"], len(at), _pack((text[at] >> 1).astype(np.uint32), *sums)))
         return _blocks(out)
 
     return run
