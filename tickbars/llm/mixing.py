@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickbars.llm.text import WORD, saved
 
 #: Documents per slice of a source's shuffled order.
-_SLICE_ROWS = 20_000
+_SLICE_ROWS = 2_500
 
 
 def word_count(text: Column) -> Column:
