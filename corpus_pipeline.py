@@ -13,15 +13,11 @@ from tickbars.llm import decontamination, language, mixing, records, simhash
 from tickbars.llm.queries import END_OF_TEXT, table, tokenizer_file
 from tickbars.llm.text import saved
 
-#: Below this mean probability of the best language a document is a jumble of languages or none.
-LEAST_LANGUAGE_SCORE = 0.4
-
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages that the labelled ones teach."""
+    """Keep documents whose language can be told; those without any letter go."""
     net = language.fit(docs, F.lit(True))
-    found = language.identify(docs, net)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    return language.identify(docs, net).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 WINDOW = 256
 UNDETERMINED = "und"
+_LEAK = 0.1
 
 
 @dataclass
@@ -60,7 +61,12 @@ class ByteNetwork:
         return out + self.bias
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        return _softmax(np.maximum(self.largest(windows), 0) @ self.dense + self.offset)
+        return _softmax(_activated(self.largest(windows)) @ self.dense + self.offset)
+
+
+def _activated(x: np.ndarray) -> np.ndarray:
+    """Negative responses keep a tenth of their value, so that no filter falls silent for good in training."""
+    return np.where(x > 0, x, _LEAK * x)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -89,17 +95,18 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
     first, second = ({k: np.zeros_like(v) for k, v in params.items()} for _ in range(2))
     net = ByteNetwork(languages, {w: params[w] for w in WIDTHS}, params["bias"], params["dense"], params["offset"])
     step = 0
-    for _ in range(epochs):
+    for epoch in range(epochs):
+        rate = 0.01 * (1 - epoch / epochs) + 0.0005
         order = rng.permutation(len(windows))
         for at in range(0, len(order), 64):
             rows = order[at : at + 64]
             x, y = windows[rows], labels[rows]
             raw, where = net.responses(x)
-            hidden = np.maximum(raw, 0)
+            hidden = _activated(raw)
             error = _softmax(hidden @ net.dense + net.offset)
             error[np.arange(len(y)), y] -= 1
             error /= len(y)
-            back = (error @ net.dense.T) * (raw > 0)
+            back = (error @ net.dense.T) * np.where(raw > 0, 1, _LEAK)
             grads = {"dense": hidden.T @ error, "offset": error.sum(axis=0), "bias": back.sum(axis=0)}
             for k, w in enumerate(WIDTHS):
                 own, place = back[:, k * FILTERS : (k + 1) * FILTERS], where[:, k * FILTERS : (k + 1) * FILTERS]
@@ -110,7 +117,7 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
             for k, g in grads.items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.001 * (g * g - second[k])
-                params[k] -= 0.01 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
+                params[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
     return net
 
 
