@@ -267,6 +267,8 @@ def _count_pairs(model, buckets: int):
             return _blocks(out)
         parts = [_unpack(b["data"], b["n"], "<u4", "<u8", "<u8", "<u4") for b in blocks]
         doc, first, second, times = (np.concatenate(x) for x in zip(*parts))
+        blocks = [{"batch": b["batch"], "n": b["n"]} for b in blocks]
+        del parts, table
         learned = times * (doc & 1).astype(np.int64)
         order, starts, pair = _grouped(_mixed(first * _ODD + second))
         seen = np.add.reduceat(learned[order], starts)
