@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import lzma
 import os
 import zlib
 
@@ -51,6 +52,19 @@ def test_forced_codec_reads_any_extension(spark, tmp):
     assert rows(run_job(spark, tmp, f"{tmp}/in/ticks.dat", file_type="csv", compression="gzip")) == fx.ONE_SERIES_BARS
 
 
+@pytest.mark.parametrize("codec", ["gzip", "bzip2", "deflate", "xz"])
+def test_named_codec_decodes_piece_by_piece(spark, tmp, codec):
+    # About 10 MB, with a line longer than a decoded piece, a Windows line end and no newline at the end.
+    lines = [f"line {i}" for i in range(300_000)] + ["x" * 5_000_000, "", "\u00e9\r", "last"]
+    pack = {"gzip": gzip.compress, "bzip2": bz2.compress, "deflate": zlib.compress, "xz": lzma.compress}[codec]
+    os.makedirs(f"{tmp}/a b%20")
+    for name, data in (("ticks.dat", pack("\n".join(lines).encode())), ("none.dat", b"")):
+        with open(f"{tmp}/a b%20/{name}", "wb") as file:
+            file.write(data)
+    got = read_lines(spark, f"{tmp}/a b%20", codec).orderBy("line_no").select("line_no", "line").collect()
+    assert [tuple(r) for r in got] == [(i, s.removesuffix("\r")) for i, s in enumerate(lines, 1)]
+
+
 def test_compressed_bytes_without_codec_fail(spark, tmp):
     write(f"{tmp}/in/ticks.dat", fx.ONE_SERIES_CSV, "gzip")
     with pytest.raises(Exception, match="invalid tick line"):

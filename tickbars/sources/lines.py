@@ -13,9 +13,9 @@ A *line frame* has ``file_name STRING, line STRING`` and a position:
 Plain and Hadoop-compressed files (``.gz``, ``.bz2``, ``.deflate``, ...) are
 read by Spark's text scan, which splits plain files across tasks; lines end
 at ``\n``, ``\r\n`` or ``\r``.  A codec
-named by the caller is applied to every file whatever its extension; those
-files are decompressed in executors (``binaryFile`` + ``mapInArrow``), one
-whole file per task, so each must fit in a task's memory (and under 2 GiB).
+named by the caller is applied to every file whatever its extension; a task
+opens such a file through pyarrow's file systems and decodes it piece by
+piece, so its size does not matter.
 """
 
 from __future__ import annotations
@@ -109,41 +109,63 @@ def number_lines(lines: DataFrame, of: DataFrame | None = None) -> DataFrame:
 
 
 def _read_forced(spark: SparkSession, paths: list[str], codec: str) -> DataFrame:
-    def decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Self-contained, so executors need only the standard library and pyarrow.
-        import bz2 as _bz2
-        import gzip as _gzip
-        import lzma as _lzma
-        import zlib as _zlib
-
-        import pyarrow as _pa
-
-        decode = {
-            "gzip": _gzip.decompress,
-            "bzip2": _bz2.decompress,
-            "deflate": _zlib.decompress,
-            "xz": _lzma.decompress,
-        }[codec]
-
-        def split_text(data: bytes) -> list[str]:
-            text = data.decode("utf-8", errors="replace")
-            if text.endswith("\n"):
-                text = text[:-1]
-            if text == "":
-                return []
-            return [s[:-1] if s.endswith("\r") else s for s in text.split("\n")]
+        import bz2
+        import gzip
+        import lzma
+        import zlib
+        from urllib.parse import quote
+
+        import pyarrow
+        from pyarrow import fs
+
+        piece = 1 << 20
+
+        def inflated(file):
+            stream = zlib.decompressobj()
+            while data := file.read(piece):
+                while data:
+                    yield stream.decompress(data, 4 * piece)
+                    data = stream.unconsumed_tail
+            yield stream.flush()
+            if not stream.eof:
+                raise EOFError("compressed file ends too early")
+
+        def pieces(file):
+            if codec == "deflate":
+                yield from inflated(file)
+                return
+            with {"gzip": gzip, "bzip2": bz2, "xz": lzma}[codec].open(file) as plain:
+                while data := plain.read(4 * piece):
+                    yield data
+
+        def lines(file):
+            rest = b""
+            for data in pieces(file):
+                *whole, rest = (rest + data).split(b"\n")
+                yield whole
+            if rest:
+                yield [rest]
 
         for batch in batches:
-            names, nos, texts = [], [], []
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                lines = split_text(decode(content)) if content else []
-                names.extend([path] * len(lines))
-                nos.extend(range(1, len(lines) + 1))
-                texts.extend(lines)
-            yield _pa.RecordBatch.from_arrays(
-                [_pa.array(names, _pa.string()), _pa.array(nos, _pa.int64()), _pa.array(texts, _pa.string())],
-                names=["file_name", "line_no", "line"],
-            )
-
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInArrow(decompress, LINE_SCHEMA)
+            for path, length in zip(batch.column("path").to_pylist(), batch.column("length").to_pylist()):
+                if not length:
+                    continue
+                system, place = fs.FileSystem.from_uri(quote(path, safe="/:@"))
+                done = 0
+                with system.open_input_file(place) as file:
+                    for found in lines(file):
+                        text = [line.removesuffix(b"\r").decode("utf-8", "replace") for line in found]
+                        yield pyarrow.RecordBatch.from_arrays(
+                            [
+                                pyarrow.array([path] * len(text), pyarrow.string()),
+                                pyarrow.array(range(done + 1, done + len(text) + 1), pyarrow.int64()),
+                                pyarrow.array(text, pyarrow.string()),
+                            ],
+                            names=["file_name", "line_no", "line"],
+                        )
+                        done += len(text)
+
+    files = spark.read.format("binaryFile").load(paths).select("path", "length")
+    return files.mapInArrow(decode, LINE_SCHEMA)
