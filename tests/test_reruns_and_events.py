@@ -11,6 +11,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import rows
 from tickbars.operators.tables import read_bars
 from tickbars.plans import events, quotes
+from tickbars.sinks.bars import write_partitioned
 
 EVENT_BAR_COUNTS = {"sf0.001": 987, "sf0.01": 8953}
 
@@ -53,10 +54,22 @@ def test_jobs_on_empty_quotes(spark, tmp):
     assert quotes.quote_bars_by_instrument(spark, empty).count() == 0
 
 
-def test_partitioned_write_bounds_files_per_day(spark, data_dir, tmp):
-    table = os.path.join(tmp, "bars")
-    quotes.bars_partitioned_by_day(spark, os.path.join(data_dir, "sf0.01"), table)
-    for day in os.listdir(table):
-        if day.startswith("bar_date="):
-            files = [f for f in os.listdir(os.path.join(table, day)) if f.endswith(".parquet")]
-            assert 1 <= len(files) <= 8
+def files_by_day(table):
+    days = [d for d in os.listdir(table) if d.startswith("day=")]
+    return {d: len([f for f in os.listdir(os.path.join(table, d)) if f.endswith(".parquet")]) for d in days}
+
+
+def test_partitioned_write_gives_large_days_more_files(spark, tmp):
+    mostly_one = F.when(F.col("id") % 10 == 0, F.col("id") % 50).otherwise(F.lit(1))
+    df = spark.range(0, 400_000, 1, 8).select(mostly_one.alias("day"), F.rand(1).alias("value"))
+    write_partitioned(df, f"{tmp}/whole", ["day"])
+    assert set(files_by_day(f"{tmp}/whole").values()) == {1}
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "500KB")
+    try:
+        write_partitioned(df, f"{tmp}/split", ["day"])
+    finally:
+        spark.conf.set(size, before)
+    assert files_by_day(f"{tmp}/split")["day=1"] > 3
+    assert spark.read.parquet(f"{tmp}/split").count() == 400_000

@@ -82,7 +82,7 @@ def bars_partitioned_by_day(spark: SparkSession, folder: str, table: str | None
     """300 s bars per symbol written as a table partitioned by UTC date; reruns replace whole days."""
     bars = quote_bars(quotes(spark, folder)).withColumn("bar_date", F.to_date("bar_start"))
     table = table or output_folder(spark, "bars_partitioned_by_day")
-    write_partitioned(bars, table, ["bar_date"], spread_by=KEYS)
+    write_partitioned(bars, table, ["bar_date"])
     return spark.read.schema(bars.schema).parquet(table).select(*KEYS[:1], "bar_start", *BAR_VALUES, "bar_date")
 
 
@@ -102,7 +102,7 @@ def late_tick_bar_upsert(spark: SparkSession, folder: str, table: str | None = N
     arrivals = f"{work}/arrivals"
     q = quotes(spark, folder).withColumn(ARRIVAL, F.to_date("received_at"))
     partial = ohlcv(q, WIDTH, instrument=[ARRIVAL, INSTRUMENT], seq=SEQ, keys=True)
-    partial.write.partitionBy(ARRIVAL).parquet(arrivals)
+    write_partitioned(partial, arrivals, [ARRIVAL])
     landed = spark.read.schema(partial.schema).parquet(arrivals)
     # Arrival days and the bar dates each one touches: one small job for all runs.
     touched: dict = {}

@@ -91,26 +91,18 @@ def _quote_re(text: str) -> str:
     return "".join("\\" + c if c in r"\.^$|?*+()[]{}" else c for c in text)
 
 
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    fmt: str = "parquet",
-    spread_by: Sequence[str] | None = None,
-    files_per_partition: int = 8,
-) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Write a table partitioned by ``partition_by``, replacing only the partitions present in ``df``.
 
-    With ``spread_by``, rows are first routed by (partition values, hash of
-    ``spread_by`` modulo ``files_per_partition``), so each partition gets at
-    most ``files_per_partition`` files however many tasks produced it, and a
-    large partition is still written by several tasks.
+    Rows meet by partition value before they are written, so a small partition
+    is one file however many tasks produced it.  Adaptive execution splits a
+    large one by its measured size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``),
+    so the number of its writers grows with it.  Small partitions that share a
+    shuffle partition with a large one are split along with it.
     """
-    if spread_by:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(files_per_partition))
-        df = df.repartition(*[F.col(c) for c in partition_by], salt)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_by])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format(fmt)
