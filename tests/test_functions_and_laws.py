@@ -88,12 +88,13 @@ def test_rollups_equal_direct_bars(spark):
         assert rows(rolled) == rows(ohlcv(df, wide, instrument="symbol", seq="quote_id"))
 
 
-def test_multi_width_methods_agree(spark):
+def test_several_widths_equal_bars_of_each_width(spark):
     df = spark.createDataFrame(make_ticks(500, 7), SCHEMA)
-    widths = [60, 300, 900, 3600]
-    a = multi_width_bars(df, widths, instrument="symbol", seq="quote_id")
-    b = multi_width_bars(df, widths, instrument="symbol", seq="quote_id", method="cascade")
-    assert rows(a) == rows(b)
+    for widths in ([60, 300, 900, 3600], [420, 300], [0.5, 2]):
+        got = multi_width_bars(df, widths, instrument="symbol", seq="quote_id")
+        for width in widths:
+            one = ohlcv(df, width, instrument="symbol", seq="quote_id")
+            assert rows(got.where(F.col("width_seconds") == width).drop("width_seconds")) == rows(one)
 
 
 def test_window_bars_equal_bucket_bars(spark):

@@ -15,6 +15,7 @@ exactly: ``rebar`` rolls them up to any multiple of their width, and
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,6 @@ from tickbars.functions.aggregates import (
     tie_keys,
 )
 from tickbars.functions.times import bucket_start_micros, epoch_micros, width_micros
-from tickbars.storage import new_folder
 
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
 _BUCKET = "_bucket_us"
@@ -160,7 +160,7 @@ def _low_bits(w_us: int) -> int:
 
 def _two_level(
     ticks: DataFrame,
-    w_us: int | str,
+    w_us: int,
     time: str,
     p: Column | None,
     inst: list[str],
@@ -168,7 +168,6 @@ def _two_level(
     inner: str,
     label: str,
     keys: bool,
-    k: int | None = None,
     from_bars: bool = False,
 ) -> DataFrame:
     """Bars whose ties go to the lowest (outer..., inner) with an integral ``inner``.
@@ -184,9 +183,9 @@ def _two_level(
     ``from_bars`` rolls up bars (open, high, low, close, volume columns)
     instead of ticks priced by ``p``.
     """
-    k = _low_bits(w_us) if k is None else k
+    k = _low_bits(w_us)
     mask = (1 << k) - 1
-    width = F.col(w_us) if isinstance(w_us, str) else F.lit(w_us)
+    width = F.lit(w_us)
     us = epoch_micros(F.col(time))
     seq = F.col(inner).cast("bigint")
     bucket = us - F.pmod(us, width)
@@ -194,9 +193,8 @@ def _two_level(
     low = seq.bitwiseAND(F.lit(mask))
     okey = F.shiftleft(offset, k).bitwiseOR(low)
     ckey = F.shiftleft(width - F.lit(1) - offset, k).bitwiseOR(low)
-    per_width = [F.col(w_us)] if isinstance(w_us, str) else []
     part = ticks.groupBy(
-        *[F.col(c) for c in inst + outer], *per_width, bucket.alias(_BUCKET), F.shiftright(seq, k).alias("_hi")
+        *[F.col(c) for c in inst + outer], bucket.alias(_BUCKET), F.shiftright(seq, k).alias("_hi")
     ).agg(
         *_measures(p, okey, ckey, from_bars),
         F.min(okey).alias("_ok"),
@@ -208,7 +206,7 @@ def _two_level(
     open_seq = F.shiftleft(hi, k).bitwiseOR(F.col("_ok").bitwiseAND(F.lit(mask)))
     close_seq = F.shiftleft(hi, k).bitwiseOR(F.col("_ck").bitwiseAND(F.lit(mask)))
     part = part.select(
-        *inst, *([w_us] if isinstance(w_us, str) else []), _BUCKET, *BAR_VALUES, *outer,
+        *inst, _BUCKET, *BAR_VALUES, *outer,
         first_us.alias("_first_us"), last_us.alias("_last_us"), open_seq.alias("_open_seq"), close_seq.alias("_close_seq"),
     )
     first, _ = tie_keys(part, "_first_us", [*outer, "_open_seq"], time_is_micros=True)
@@ -222,8 +220,8 @@ def _two_level(
     ]
     if keys:
         aggs += [F.min(first).alias(OPEN_KEY), F.min(last).alias(CLOSE_KEY)]
-    merged = part.groupBy(*[F.col(c) for c in inst], *per_width, _BUCKET).agg(*aggs)
-    out = [*inst, *per_width, F.timestamp_micros(F.col(_BUCKET)).alias(label), *BAR_VALUES]
+    merged = part.groupBy(*[F.col(c) for c in inst], _BUCKET).agg(*aggs)
+    out = [*inst, F.timestamp_micros(F.col(_BUCKET)).alias(label), *BAR_VALUES]
     if keys:
         out += [OPEN_KEY, CLOSE_KEY]
     return merged.select(*out)
@@ -297,101 +295,54 @@ def multi_width_bars(
     seq: str | Column | Sequence[str | Column] | None = None,
     label: str = "bar_start",
     width_column: str = "width_seconds",
-    method: str = "single_pass",
 ) -> DataFrame:
     """Bars at several widths from one scan of the ticks.
 
-    Rows carry ``width_column`` (BIGINT seconds when whole, else DOUBLE).
-
-    * ``single_pass`` (default): each tick is paired with every width and one
-      aggregation keyed by (width, series, bucket) builds all bars: one scan,
-      map-side partial aggregation, one exchange of partial bars (plus the
-      small tie merge of ``ohlcv``); map-side work grows with the number of
-      widths.
-    * ``cascade``: the narrowest width comes from the ticks and each wider
-      width is rolled up from the widest narrower width dividing it; levels
-      that feed others are written once under the shared folder.  Map-side
-      work on the ticks is done once, which suits many widths.
+    Ticks are aggregated once, to bars of the greatest width that divides all
+    the others; ``wider_bars`` rolls those up.  Columns and rules are those of
+    ``wider_bars``.
     """
-    ws = sorted({float(w) for w in widths})
-    if not ws:
-        raise ValueError("no bar widths given")
-    us = {w: width_micros(w) for w in ws}
-    whole = all(u % 1_000_000 == 0 for u in us.values())
-    inst = _names(instrument)
-    if method == "single_pass":
-        return _single_pass(ticks, ws, us, whole, time, price, inst, seq, label, width_column)
-    if method != "cascade":
-        raise ValueError(f"method must be single_pass or cascade, got {method!r}")
-    bases = {v for v in ws if any(w != v and us[w] % us[v] == 0 for w in ws)}
-    built: dict[float, DataFrame] = {}
-    for w in ws:
-        base = max((v for v in built if us[w] % us[v] == 0), default=None)
-        if base is None:
-            built[w] = ohlcv(ticks, w, time=time, price=price, instrument=instrument, seq=seq, label=label, keys=True)
-        else:
-            built[w] = rebar(built[base], w, time=label, instrument=instrument, keys=True)
-        if w in bases:
-            built[w] = checkpointed(built[w])
-    parts = []
-    for w in ws:
-        wcol = F.lit(int(us[w] // 1_000_000)).cast("bigint") if whole else F.lit(us[w] / 1e6)
-        parts.append(built[w].select(wcol.alias(width_column), *inst, label, *BAR_VALUES))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _single_pass(ticks, ws, us, whole, time, price, inst, seq, label, width_column) -> DataFrame:
-    _check_names(inst, label)
-    ticks = as_instants(ticks, time)
-    p = price_column(price)
-    t = F.col(time)
-    priced = ticks.where(t.isNotNull() & p.isNotNull())
-    split = _integral_sequence(priced, seq)
-    k = _low_bits(max(us.values()))
-    if split is not None and k >= MIN_LOW_BITS:
-        outer, inner = split
-        outer = [c for c in outer if c not in inst]
-        keep = list(dict.fromkeys([*inst, *outer, inner, time]))
-        paired = priced.select(*keep, p.alias("_price"), F.explode(F.array(*[F.lit(us[w]) for w in ws])).alias("_w_us"))
-        bars = _two_level(paired, "_w_us", time, F.col("_price"), inst, outer, inner, label, False, k=k)
-        wcol = (F.col("_w_us") / F.lit(1_000_000)).cast("bigint") if whole else F.col("_w_us") / F.lit(1e6)
-        return bars.select(wcol.alias(width_column), *inst, label, *BAR_VALUES)
-    okey, ckey = tie_keys(priced, time, seq)
-    t_us = epoch_micros(t)
-    paired = priced.select(
-        *[F.col(c) for c in inst],
-        p.alias("_price"),
-        okey.alias("_okey"),
-        ckey.alias("_ckey"),
-        t_us.alias("_us"),
-        F.explode(F.array(*[F.lit(us[w]) for w in ws])).alias("_w_us"),
-    )
-    wcol = (F.col("_w_us") / F.lit(1_000_000)).cast("bigint") if whole else F.col("_w_us") / F.lit(1e6)
-    price_col = F.col("_price")
-    bars = paired.groupBy(
-        wcol.alias(width_column), *[F.col(c) for c in inst], (F.col("_us") - F.pmod("_us", "_w_us")).alias(_BUCKET)
-    ).agg(
-        open_price(price_col, F.col("_okey")).alias("open"),
-        high_price(price_col).alias("high"),
-        low_price(price_col).alias("low"),
-        close_price(price_col, F.col("_ckey")).alias("close"),
-        tick_volume().alias("volume"),
+    us = _distinct_widths(widths)
+    narrow = ohlcv(
+        ticks, gcd(*us) / 1e6, time=time, price=price, instrument=instrument, seq=seq, label=label, keys=True
     )
-    return bars.select(width_column, *inst, F.timestamp_micros(F.col(_BUCKET)).alias(label), *BAR_VALUES)
+    return wider_bars(narrow, widths, time=label, instrument=instrument, width_column=width_column)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet under the session's shared folder and read back.
+def wider_bars(
+    bars: DataFrame,
+    widths: Iterable[float],
+    *,
+    time: str = "bar_start",
+    instrument: str | Sequence[str] | None = None,
+    width_column: str = "width_seconds",
+) -> DataFrame:
+    """Bars that carry tie keys (``keys=True``) rolled up to several widths in one aggregation.
 
-    Cuts the lineage: later plans read the written bars instead of
-    recomputing them (one job, unlike an RDD checkpoint, which computes twice).
+    Every width must be a whole multiple of the width of ``bars``.  Each bar
+    is paired with every width, so only bars are copied, never ticks.  Rows
+    carry ``width_column`` (BIGINT seconds when all widths are whole, else
+    DOUBLE), the instrument, ``time`` and the bar values.
     """
-    path = new_folder(df.sparkSession, "level")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    us = _distinct_widths(widths)
+    inst = _names(instrument)
+    start, width = epoch_micros(F.col(time)), F.col("_w_us")
+    paired = bars.where(F.col(time).isNotNull()).withColumn("_w_us", F.explode(F.array(*[F.lit(w) for w in us])))
+    merged = paired.groupBy("_w_us", *inst, (start - F.pmod(start, width)).alias(_BUCKET)).agg(
+        *_measures(None, F.col(OPEN_KEY), F.col(CLOSE_KEY), from_bars=True)
+    )
+    whole = all(w % 1_000_000 == 0 for w in us)
+    seconds = (width / F.lit(1_000_000)).cast("bigint") if whole else width / F.lit(1e6)
+    return merged.select(
+        seconds.alias(width_column), *inst, F.timestamp_micros(F.col(_BUCKET)).alias(time), *BAR_VALUES
+    )
+
+
+def _distinct_widths(widths: Iterable[float]) -> list[int]:
+    us = sorted({width_micros(w) for w in widths})
+    if not us:
+        raise ValueError("no bar widths given")
+    return us
 
 
 def tumbling_window(ticks: DataFrame, width: float, *, time: str = "ts", column: str = "window") -> DataFrame:

@@ -9,12 +9,12 @@ job.  Ties between bars with equal start go to the first line in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickbars.functions.times import format_time, width_micros
-from tickbars.operators.bars import BAR_VALUES, checkpointed, rebar
+from tickbars.operators.bars import BAR_VALUES, rebar, wider_bars
 from tickbars.operators.guards import require_valid
 from tickbars.plans.common import output_folder, read_table
 from tickbars.plans.sql_parts import bar_csv_lines, bar_json_lines, rebar_sql
@@ -67,31 +67,12 @@ def rebar_json_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_level(lines: DataFrame, file_type: str, widths: Sequence[float]) -> DataFrame:
-    """Wider bars at several widths; each level rolls up the widest narrower level dividing it.
-
-    Levels that feed wider ones are checkpointed to the shared folder, so the
-    lines are parsed and aggregated once.
-    """
-    ws = sorted(set(widths))
-    for w in ws:
+    """Wider bars at several widths: lines are parsed and rolled up once, to the greatest width dividing all."""
+    for w in widths:
         check_width(w)
-    bases = {v for v in ws if any(w != v and width_micros(w) % width_micros(v) == 0 for w in ws)}
-    built: dict[float, DataFrame] = {}
-    for w in ws:
-        base = max((v for v in built if width_micros(w) % width_micros(v) == 0), default=None)
-        if base is None:
-            built[w] = rolled(lines, file_type, w, keys=True)
-        else:
-            built[w] = rebar(built[base], w, instrument=INSTRUMENT, keys=True)
-        if w in bases:
-            built[w] = checkpointed(built[w])
-    parts = [
-        as_text(built[w]).select(F.lit(int(w)).cast("bigint").alias("width_seconds"), "*") for w in ws
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    narrow = rolled(lines, file_type, gcd(*map(width_micros, widths)) / 1e6, keys=True)
+    wide = wider_bars(narrow, widths, instrument=INSTRUMENT)
+    return wide.select("width_seconds", format_time("bar_start").alias("timestamp"), *BAR_VALUES, INSTRUMENT)
 
 
 def rebar_multi_level(spark: SparkSession, folder: str) -> DataFrame:
