@@ -89,9 +89,9 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def _word_counts(data: list[bytes]) -> np.ndarray:
     buffer = np.frombuffer(b" ".join(data) + b" ", np.uint8)
     space = _SPACE[buffer]
-    starts = np.cumsum(~space & np.concatenate(([True], space[:-1])))
+    starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     ends = np.cumsum([len(d) + 1 for d in data])
-    return np.diff(starts[ends - 1], prepend=0)
+    return np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -150,9 +150,12 @@ def _count_words(docs: DataFrame) -> DataFrame:
         held, size = [], 0
 
         def flush():
-            words, n = np.unique(np.concatenate(held), return_counts=True)
+            words = np.concatenate(held)
             held.clear()
-            return pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+            words.sort()
+            new = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+            n = np.diff(new, append=len(words))
+            return pa.record_batch([pa.array(words[new].view(np.int64)), pa.array(n)], names=["word", "n"])
 
         for b in batches:
             for texts in _portions(b.column(0)):
@@ -217,20 +220,25 @@ def _pairs(docs: DataFrame, model, buckets: int) -> DataFrame:
                 ids, train = b.column(0).slice(low, len(texts)), b.column(1).slice(low, len(texts))
                 low += len(texts)
                 second = model.value.encode(hashes)
+                del hashes
                 end = model.value.encode(np.array([END]))[0]
                 first = np.concatenate(([end], second[:-1]))
-                doc = np.repeat(np.arange(len(texts), dtype=np.uint64) * np.uint64(2) + np.asarray(train).astype(np.uint64), counts)
+                doc = np.repeat(np.arange(len(texts), dtype=np.uint32) * np.uint32(2) + np.asarray(train).astype(np.uint32), counts)
                 pair = _mixed(first * _ODD + second)
                 bucket = (np.where(second >= _TAIL, _mixed(second), pair) % np.uint64(buckets)).astype(np.int64)
                 # repeats of a pair in one text become one entry
                 order = np.lexsort((pair, doc, bucket))
-                doc, first, second, pair, bucket = (x[order] for x in (doc, first, second, pair, bucket))
+                pair, doc = pair[order], doc[order]
                 new = np.concatenate(([True], (pair[1:] != pair[:-1]) | (doc[1:] != doc[:-1]))).nonzero()[0]
                 times = np.diff(new, append=len(pair)).astype(np.uint32)
-                doc, first, second, bucket = (x[new] for x in (doc, first, second, bucket))
+                del pair
+                order, doc = order[new], doc[new]
+                first = first[order]  # one at a time, so that each old column is freed before the next copy
+                second = second[order]
+                bucket = bucket[order]
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1))
                 rows = [
-                    ("pairs", k, batch, int(z - a), _pack(doc[a:z].astype(np.uint32), first[a:z], second[a:z], times[a:z]))
+                    ("pairs", k, batch, int(z - a), _pack(doc[a:z], first[a:z], second[a:z], times[a:z]))
                     for k, (a, z) in enumerate(zip(cuts, cuts[1:]))
                     if z > a
                 ]
