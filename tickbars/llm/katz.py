@@ -38,10 +38,14 @@ from tickbars.llm.text import saved
 HEAD = 1 << 16
 #: Pair occurrences that one bucket holds on average, about 150 bytes each while it is counted.
 BUCKET_PAIRS = 2_000_000
+#: Pair buckets per bucket of first words.  Fewer of those keep the blocks sent between the two large.
+_FIRSTS_SHARE = 4
+#: Partial scores travel as whole multiples of this, which packs to half the size of floats.
+_STEP = 2.0**-28
 #: Counts up to this one are discounted by Good-Turing; above it by a fixed small amount.
 SMALL = 5
 _LOST_ABOVE = 0.01
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _TAIL = np.uint64(1 << 63)
 END = np.uint64(1)
 _ODD, _BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -107,6 +111,15 @@ def _unpack(data: bytes, n: int, *kinds: str) -> list[np.ndarray]:
     return [np.ascontiguousarray(raw[a:b].reshape(w, n).T).view(k).ravel() for k, w, a, b in zip(kinds, widths, cuts, cuts[1:])]
 
 
+def _steps(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _STEP).astype(np.int64)
+
+
+def _gaps(ascending: np.ndarray) -> np.ndarray:
+    """Differences between neighbours, which are small; ``np.cumsum`` restores the numbers."""
+    return np.diff(ascending, prepend=ascending.dtype.type(0))
+
+
 def discounts(kinds: dict[int, int]) -> np.ndarray:
     """Good-Turing factors for counts 1 to SMALL, from the numbers of kinds seen 1, 2, ... times.
 
@@ -161,7 +174,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
             for texts in _portions(b.column(0)):
                 held.append(_tokens(texts)[0])
                 size += len(held[-1])
-                if size > 8_000_000:
+                if size > 2_000_000:
                     yield flush()
                     size = 0
         if held:
@@ -238,7 +251,7 @@ def _pairs(docs: DataFrame, model, buckets: int) -> DataFrame:
                 bucket = bucket[order]
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1))
                 rows = [
-                    ("pairs", k, batch, int(z - a), _pack(doc[a:z], first[a:z], second[a:z], times[a:z]))
+                    ("pairs", k, batch, int(z - a), _pack(_gaps(doc[a:z]), first[a:z], second[a:z], times[a:z]))
                     for k, (a, z) in enumerate(zip(cuts, cuts[1:]))
                     if z > a
                 ]
@@ -266,6 +279,16 @@ def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count_pairs(model, buckets: int):
     """What one bucket makes of its pairs: stored counts, sums per first word, unseen pairs and partial scores."""
 
+    places = ceil(buckets / _FIRSTS_SHARE)
+
+    def split_by_word(kind: str, words: np.ndarray, *columns: np.ndarray) -> list[tuple]:
+        """One block per bucket of first words."""
+        place = (_mixed(words) % np.uint64(places)).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        cuts = np.searchsorted(place[order], np.arange(places + 1))
+        parts = ((k, order[a:z]) for k, (a, z) in enumerate(zip(cuts, cuts[1:])) if z > a)
+        return [(kind, k, 0, len(own), _pack(words[own], *(c[own] for c in columns))) for k, own in parts]
+
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         words = model.value
         blocks = table.to_pylist()
@@ -274,7 +297,8 @@ def _count_pairs(model, buckets: int):
         if not blocks:
             return _blocks(out)
         parts = [_unpack(b["data"], b["n"], "<u4", "<u8", "<u8", "<u4") for b in blocks]
-        doc, first, second, times = (np.concatenate(x) for x in zip(*parts))
+        doc = np.concatenate([np.cumsum(p[0], dtype=np.uint32) for p in parts])
+        first, second, times = (np.concatenate(x) for x in list(zip(*parts))[1:])
         blocks = [{"batch": b["batch"], "n": b["n"]} for b in blocks]
         del parts, table
         learned = times * (doc & 1).astype(np.int64)
@@ -299,31 +323,26 @@ def _count_pairs(model, buckets: int):
         sums = [np.bincount(group, size == k, len(at)).astype(np.uint32) for k in range(1, SMALL + 2)]
         firsts, shares = h[by[at]], np.bincount(group, share, len(at))
         del order, one, second, w, by, group, size, learned
-        place = (_mixed(firsts) % np.uint64(buckets)).astype(np.int64)
-        for k in np.unique(place):
-            own = place == k
-            out.append(("firsts", int(k), 0, int(own.sum()), _pack(firsts[own], shares[own], *(s[own] for s in sums))))
+        out += split_by_word("firsts", firsts, shares, *sums)
 
-        low = 0
+        low, away = 0, []
         for b in blocks:  # a block at a time, which keeps the scores of the whole bucket out of memory
             own = slice(low, low + b["n"])
             low += b["n"]
             c, r, t, h, text = count[own], seen[pair[own]], times[own], first[own], doc[own]
             lone = r == 0
             if lone.any():
-                unseen, d, n = h[lone], text[lone] >> 1, t[lone]
-                place = (_mixed(unseen) % np.uint64(buckets)).astype(np.int64)
-                for k in np.unique(place):
-                    some = place == k
-                    out.append(("unseen", int(k), b["batch"], int(some.sum()), _pack(d[some].astype(np.uint32), unseen[some], n[some])))
+                away.append((h[lone], np.full(lone.sum(), b["batch"]), text[lone] >> 1, t[lone]))
             base = t * np.log10((c + 0.1) / (words.total + 0.1 * (words.distinct + 1)))
             share = np.where(r > SMALL, r - _LOST_ABOVE, np.maximum(r, 1))
             score = t * (np.log10(np.where(lone, words.probability(c), share)) - np.log10(np.maximum(c, 1)))
             at = np.flatnonzero(np.diff(text, prepend=np.uint32(0xFFFFFFFF)))
             small = [np.add.reduceat(t * (r == k), at).astype(np.uint32) for k in range(1, SMALL + 1)]
             known = np.add.reduceat(t * (c > 0), at).astype(np.uint32)
-            sums = (np.add.reduceat(base, at), np.add.reduceat(score, at), known, *small)
-            out.append(("scores", b["batch"], b["batch"], len(at), _pack((text[at] >> 1).astype(np.uint32), *sums)))
+            sums = (_steps(np.add.reduceat(base, at)), _steps(np.add.reduceat(score, at)), known, *small)
+            out.append(("scores", b["batch"], b["batch"], len(at), _pack(_gaps(text[at] >> 1), *sums)))
+        if away:
+            out += split_by_word("unseen", *(np.concatenate(x) for x in zip(*away)))
         return _blocks(out)
 
     return run
@@ -347,15 +366,21 @@ def _settle_unseen(factor: np.ndarray):
             # mass left after the first word, over the mass of the words never seen after it
             weights = np.log10(total(lost) / np.maximum(1 - total(share), 1e-12))
             firsts = h[order[starts]]
-        out = []
-        for b in asked:
-            doc, h, times = _unpack(b["data"], b["n"], "<u4", "<u8", "<u4")
-            value = np.zeros(len(h))
-            if len(firsts):
-                at = np.minimum(np.searchsorted(firsts, h), len(firsts) - 1)
-                value = np.where(firsts[at] == h, weights[at], 0.0) * times
-            docs, at = np.unique(doc, return_inverse=True)
-            out.append(("backoff", b["batch"], b["batch"], len(docs), _pack(docs, np.bincount(at, value))))
+        parts = [_unpack(b["data"], b["n"], "<u8", "<i8", "<u4", "<u4") for b in asked]
+        h, batch, doc, times = (np.concatenate(x) for x in zip(*parts))
+        value = np.zeros(len(h))
+        if len(firsts):
+            at = np.minimum(np.searchsorted(firsts, h), len(firsts) - 1)
+            value = np.where(firsts[at] == h, weights[at], 0.0) * times
+        order = np.lexsort((doc, batch))
+        batch, doc, value = batch[order], doc[order], value[order]
+        at = np.flatnonzero(np.concatenate(([True], (batch[1:] != batch[:-1]) | (doc[1:] != doc[:-1]))))
+        batch, doc, value = batch[at], doc[at], np.add.reduceat(value, at)
+        batches, cuts = np.unique(batch, return_index=True)
+        out = [
+            ("backoff", int(k), int(k), int(z - a), _pack(_gaps(doc[a:z]), _steps(value[a:z])))
+            for k, a, z in zip(batches, cuts, [*cuts[1:], len(batch)])
+        ]
         return _blocks(out)
 
     return run
@@ -390,13 +415,14 @@ def score_corpus(docs: DataFrame, train: Column, id_col: str = "doc_id", text_co
         base, score, known = np.zeros(len(head)), np.zeros(len(head)), np.zeros(len(head), np.int64)
         for b in blocks:
             if b["kind"] == "scores":
-                doc, more, value, seen, *small = _unpack(b["data"], b["n"], "<u4", "<f8", "<f8", *["<u4"] * (SMALL + 1))
-                base[doc] += more
-                score[doc] += value + sum(s * logs[k] for k, s in enumerate(small, 1))
+                gaps, more, value, seen, *small = _unpack(b["data"], b["n"], "<u4", "<i8", "<i8", *["<u4"] * (SMALL + 1))
+                doc = np.cumsum(gaps)
+                base[doc] += more * _STEP
+                score[doc] += value * _STEP + sum(s * logs[k] for k, s in enumerate(small, 1))
                 known[doc] += seen
             elif b["kind"] == "backoff":
-                doc, value = _unpack(b["data"], b["n"], "<u4", "<f8")
-                score[doc] += value
+                gaps, value = _unpack(b["data"], b["n"], "<u4", "<i8")
+                score[np.cumsum(gaps)] += value * _STEP
         total = pa.array(np.full(len(head), words.total))
         return pa.table(
             [head["id"], head["train"], head["n_tokens"], pa.array(known), total, pa.array(base), pa.array(score)],
