@@ -124,6 +124,8 @@ def test_filled_and_replay_free_bars_keep_their_laws(spark, data_dir):
     again = once.withColumn("volume", F.col("volume") + F.col("replays")).drop("replays")
     assert again.exceptAll(plain).isEmpty() and again.count() == plain.count()
     assert once.agg(F.sum("volume")).first()[0] == spark.read.parquet(f"{_folder(data_dir)}/quotes.parquet").select("quote_id").distinct().count()
+    for table in (plain, filled):
+        table.unpersist()
 
 
 def test_file_job_quarantine_reruns_and_numbers_exactly(spark, tmp):
