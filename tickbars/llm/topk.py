@@ -94,7 +94,8 @@ def top_k(
         found = _lists(rows, part.toArrow(), k)
         lists = found if lists is None else lists.unionAll(found)
     lists = saved(lists, "top-lists")
-    slots = max(1, rows.rdd.getNumPartitions())
+    # a union numbers its partitions on from one pass to the next
+    slots = max(1, passes * rows.rdd.getNumPartitions())
     better = Window.orderBy(F.desc("score"), "id")
     while True:
         slots = ceil(slots / _FAN_IN)
