@@ -70,7 +70,8 @@ class Encoder:
     Byte-level BPE never merges across a single space between two visible
     characters.  Such texts are cut there, each distinct piece is split into
     the words of the published pattern, and only new words go through the
-    merges.  Any other kind of tokenizer encodes whole texts.
+    merges.  Texts that spell out an added token, such as an end-of-text mark,
+    and any other kind of tokenizer encode whole texts.
     """
 
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -80,7 +81,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         kinds = json.loads(self.tokenizer.to_str())
         first = kinds["pre_tokenizer"] or {}
@@ -91,6 +91,8 @@ class Encoder:
             and kinds["normalizer"] is None
             and kinds["model"]["type"] == "BPE"
         )
+        added = [re.escape(t["content"]) for t in kinds["added_tokens"] if t["content"]]
+        self.added = re.compile("|".join(added) or r"(?!)")
         letters, model = _byte_letters(), self.tokenizer.model
 
         def word_ids(word: str) -> bytes:
@@ -112,6 +114,9 @@ class Encoder:
                 memory.clear()
         out = []
         for text in texts:
+            if self.added.search(text):
+                out.append(array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + last)
+                continue
             first, *rest = _pieces(text)
             out.append(b"".join((self.pieces[first], *map(self.spaced.__getitem__, rest), last)))
         return out
