@@ -3,9 +3,9 @@
 Writers hide words with look-alike digits and signs, with spaces between the
 letters, and with repeated letters.  Each suspicious stretch becomes a lattice
 of what its characters may stand for, and a Viterbi search picks the reading
-that a character model of the corpus finds likeliest.  Words of the restored
-text, and their beginnings, are then scored by how often labelled documents
-that hold them are toxic.
+that a character model of the corpus finds likeliest.  Every telling word of
+the restored text, and every one it lacks, then counts for or against the text
+by how often toxic and clean labelled texts hold it.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ _BEGINNING = 5
 #: Labels up to this many rows are sent to every task (about 16 bytes each); more are joined by shuffle.
 _SENT_LABELS = 1_000_000
 _REMEMBERED = 500_000
+#: Least likelihood ratio statistic of a telling word; chance alone gives it to about one word in 2000.
+_TELLING = 12.0
 
 
 @dataclass
@@ -144,21 +146,20 @@ class Reader:
 
 @dataclass
 class ToxicityModel:
+    """``start`` is the log odds of a text without telling words; ``weights`` is what each word adds."""
+
     characters: CharacterModel
-    base: float
+    start: float
     weights: dict[str, float]
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, usable, features: int = 20_000, prior: float = 5.0, id_col: str = "doc_id", text_col: str = "text"
-) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, usable, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from the labelled documents whose id satisfies ``usable`` (a function of the id column).
 
-    For every word the share of toxic documents among those that hold it is
-    shrunk towards the overall share, as if ``prior`` more documents had been
-    seen.  The model keeps the ``features`` words with the highest shares above
-    one half, which bounds its size.  Labels that are null do not count; of
-    several labels of one document the highest does.
+    Each distinct text counts once, however many copies it has.  The model
+    keeps every word whose share of toxic texts differs from the overall share
+    by more than chance explains, in either direction.  Labels that are null do
+    not count; of several labels of one document or text the highest does.
     """
     characters = character_model(docs, text_col)
     known = labels.where(usable(F.col(id_col)) & F.col("toxic").isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max("toxic").alias("_toxic"))
@@ -166,7 +167,7 @@ def fit(
     if known.count() <= _SENT_LABELS:
         known = F.broadcast(known)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.join(known, rows.id == F.col("_id")).select("text", F.col("_toxic").cast("int").alias("toxic"))
+    rows = rows.join(known, rows.id == F.col("_id")).groupBy("text").agg(F.max("_toxic").cast("int").alias("toxic"))
     sent = docs.sparkSession.sparkContext.broadcast(characters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,33 +191,42 @@ def fit(
         yield flush()
 
     counts = rows.mapInArrow(run, "feature string, clean bigint, toxic bigint").groupBy("feature")
-    counts = saved(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 1 or feature = '\n'"), "word-labels")
+    counts = saved(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic + clean > 1 or feature = '\n'"), "word-labels")
     total = counts.where(F.col("feature") == "\n").first()
-    base = total.toxic / (total.toxic + total.clean) if total else 0.0
-    share = (F.col("toxic") + prior * base) / (F.col("toxic") + F.col("clean") + prior)
-    best = counts.where(F.col("feature") != "\n").select("feature", share.alias("share")).where("share > 0.5")
-    best = best.orderBy(F.desc("share"), "feature").limit(features).toArrow()
-    return ToxicityModel(characters, base, dict(zip(best["feature"].to_pylist(), best["share"].to_pylist())))
+    if not total or not total.toxic:
+        return ToxicityModel(characters, -math.inf, {})
+    base = total.toxic / (total.toxic + total.clean)
+    surprise = lambda n, share: F.when(n > 0, 2 * n * F.log(n / ((F.col("toxic") + F.col("clean")) * share))).otherwise(0.0)
+    telling = surprise(F.col("toxic"), base) + surprise(F.col("clean"), 1 - base) if total.clean else F.lit(0.0)
+    words = counts.where((F.col("feature") != "\n") & (telling >= _TELLING)).orderBy("feature").toArrow()
+    # shares of toxic and of clean texts that hold the word, as if one more text had been seen
+    held = (words["toxic"].to_numpy() + base) / (total.toxic + 1), (words["clean"].to_numpy() + 1 - base) / (total.clean + 1)
+    # a missing word says nothing more where its beginning is telling too
+    names = words["feature"].to_pylist()
+    known = set(names)
+    lone = np.array([w.endswith("*") or w[:_BEGINNING] + "*" not in known for w in names], bool)
+    absent = np.where(lone, np.log((1 - held[0]) / (1 - held[1])), 0.0)
+    start = math.log(total.toxic / (total.clean + 1)) + float(absent.sum())
+    return ToxicityModel(characters, start, dict(zip(names, (np.log(held[0] / held[1]) - absent).tolist())))
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score): the highest share among the words of the restored text.
+    """(id, score): how likely the text is toxic, by all telling words it holds and lacks.
 
-    Texts without any telling word, null and empty ones included, score a
-    little below the overall share of toxic documents, and always under one
-    half.
+    Texts without any telling word, null and empty ones included, always score
+    under one half.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, weights, floor = Reader(sent.value.characters), sent.value.weights, min(0.49, sent.value.base / 2)
+        reader, weights = Reader(sent.value.characters), sent.value.weights
         for b in batches:
             scores = []
             for text in b.column(1):
-                found = reader.features(text.as_py())
-                # several telling words rank above one, without leaving the range of the best one's share
-                hits = sorted((weights[f] for f in found & weights.keys()), reverse=True)
-                scores.append(1 - (1 - hits[0]) / math.sqrt(len(hits)) if hits else floor)
+                hits = sorted(reader.features(text.as_py()) & weights.keys())
+                odds = math.fsum((sent.value.start, *map(weights.__getitem__, hits)))
+                chance = (1 + math.tanh(odds / 2)) / 2
+                scores.append(chance if hits else min(0.49, chance))
             yield pa.record_batch([b.column(0), pa.array(scores, pa.float64())], names=["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
