@@ -15,8 +15,10 @@ from tickbars.llm.text import saved
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
+    """Keep documents in one of the labelled languages; without any labels, all that hold a letter."""
     net = language.fit(docs, F.lit(True))
+    if not net.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.identify(docs, net).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

@@ -4,7 +4,8 @@ Text is cut into fixed-length windows of bytes.  Filters of several widths
 slide over each window, the largest response of every filter is kept, and a
 softmax layer turns those into language probabilities.  The network is trained
 in numpy on windows from a bounded sample of labelled documents and scores
-every window of every text.
+every window of every text.  A last class, trained on the same windows with
+their letters exchanged, stands for text in none of the languages.
 """
 
 from __future__ import annotations
@@ -22,11 +23,17 @@ FILTERS = 16
 WINDOW = 256
 UNDETERMINED = "und"
 _LEAK = 0.1
+#: Mean probability of the last class from which a text counts as undetermined.  Labelled documents
+#: left out of training stay far below it, other languages and random letters lie above.
+_FOREIGN = 0.9
 
 
 @dataclass
 class ByteNetwork:
-    """``tables[w][j, byte]`` is the contribution of a byte at place j of the width-w filters."""
+    """``tables[w][j, byte]`` is the contribution of a byte at place j of the width-w filters.
+
+    The classes are the languages and, last, text in none of them.
+    """
 
     languages: list[str]
     tables: dict[int, np.ndarray]
@@ -82,6 +89,26 @@ def cut_windows(text: str, size: int = WINDOW) -> np.ndarray:
     return rows.reshape(-1, size)
 
 
+def foreign_windows(windows: np.ndarray, seed: int = 11) -> np.ndarray:
+    """Text in no known language: each window with its letters exchanged, every other one for two-byte letters."""
+    rng = np.random.default_rng(seed)
+    out = np.zeros_like(windows)
+    for i, row in enumerate(windows):
+        table = np.arange(256, dtype=np.uint8)
+        letters = rng.permutation(26).astype(np.uint8)
+        table[97:123], table[65:91] = 97 + letters, 65 + letters
+        table[128:192] = 128 + rng.permutation(64).astype(np.uint8)
+        made = table[row]
+        if i % 2:
+            letter = ((row | 32) >= 97) & ((row | 32) < 123)
+            lead, shift = rng.integers(0xC3, 0xE0), rng.integers(0, 32)
+            pairs = np.where(letter, lead, 0), np.where(letter, 0x80 + (made & 31) + shift, made)
+            made = np.stack(pairs, axis=1).ravel()
+            made = made[made > 0][: len(row)]
+        out[i, : len(made)] = made
+    return out
+
+
 def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 12, seed: int = 7) -> ByteNetwork:
     """Fit by mini-batch Adam; only the bytes under a filter's largest response get its gradient."""
     rng = np.random.default_rng(seed)
@@ -89,8 +116,8 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
     params = {w: rng.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS}
     params |= {
         "bias": np.zeros(n_filters, np.float32),
-        "dense": rng.normal(0, 0.3, (n_filters, len(languages))).astype(np.float32),
-        "offset": np.zeros(len(languages), np.float32),
+        "dense": rng.normal(0, 0.3, (n_filters, len(languages) + 1)).astype(np.float32),
+        "offset": np.zeros(len(languages) + 1, np.float32),
     }
     first, second = ({k: np.zeros_like(v) for k, v in params.items()} for _ in range(2))
     net = ByteNetwork(languages, {w: params[w] for w in WIDTHS}, params["bias"], params["dense"], params["offset"])
@@ -137,7 +164,7 @@ def fit(
     places; that bounds what reaches the driver.  No labelled row gives a
     network without languages, which calls every text undetermined.
     """
-    rows = docs.where(usable & F.col(lang_col).isNotNull()).select(
+    rows = docs.where(usable & (F.col(lang_col) != UNDETERMINED)).select(
         F.col(lang_col).alias("lang"), F.xxhash64(F.col(id_col).cast("string")).alias("pick"), F.col(text_col).alias("text")
     )
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -160,14 +187,16 @@ def fit(
     got = rows.mapInArrow(run, "lang string, bytes binary").toArrow().sort_by([("lang", "ascending"), ("bytes", "ascending")])
     windows = np.frombuffer(b"".join(got["bytes"].to_pylist()), np.uint8).reshape(-1, WINDOW)
     place = {k: i for i, k in enumerate(languages)}
-    return train(windows, np.array([place[x] for x in got["lang"].to_pylist()]), languages)
+    labels = np.array([place[x] for x in got["lang"].to_pylist()], np.int64)
+    foreign = foreign_windows(windows[::2])
+    return train(np.concatenate((windows, foreign)), np.concatenate((labels, np.full(len(foreign), len(languages)))), languages)
 
 
 def _scored(net: ByteNetwork, texts: list[str | None]) -> tuple[list[str], list[float]]:
     names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
     if not net.languages:
         return names, scores
-    sums = np.zeros((len(texts), len(net.languages)))
+    sums = np.zeros((len(texts), len(net.languages) + 1))
     counts = np.zeros(len(texts))
     known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
     held, owner = [], []
@@ -185,7 +214,9 @@ def _scored(net: ByteNetwork, texts: list[str | None]) -> tuple[list[str], list[
                 np.add.at(counts, own, 1)
                 held, owner, size = [], [], 0
     for i in known:
-        best = int(sums[i].argmax())
+        if sums[i, -1] >= _FOREIGN * counts[i]:
+            continue
+        best = int(sums[i, :-1].argmax())
         names[i], scores[i] = net.languages[best], float(min(1.0, sums[i, best] / counts[i]))
     return names, scores
 
@@ -193,8 +224,8 @@ def _scored(net: ByteNetwork, texts: list[str | None]) -> tuple[list[str], list[
 def identify(docs: DataFrame, net: ByteNetwork, text_col: str = "text", keep: tuple[str, ...] | None = None) -> DataFrame:
     """``docs`` with lang_pred and lang_score: the mean probability over all windows of the text.
 
-    A null text or one without any letter is ``und`` with score 0.  The
-    columns ``keep`` names (default: all) pass through unchanged.
+    A null text, one without any letter and one that fits no learned language
+    is ``und`` with score 0.  The columns ``keep`` names (default: all) pass through unchanged.
     """
     keep = tuple(docs.columns) if keep is None else keep
     model = docs.sparkSession.sparkContext.broadcast(net)  # a few hundred KB at any corpus size
