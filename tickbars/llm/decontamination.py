@@ -2,7 +2,8 @@
 
 1. Only words around a five-word shingle that some item holds can be part of
    an item, since any other window has similarity zero.  There, windows of the
-   items' own lengths are laid over the document.
+   items' own lengths are laid over the document.  An item of fewer words is
+   one shingle of its own length.
 2. Each window and item gets a 64-bit SimHash of its words.  Both are indexed
    by ``radius + 1`` bit blocks; two fingerprints within the radius agree on
    at least one block, so the equi-join on (length, block, bits) misses none.
@@ -93,7 +94,11 @@ def contaminated_windows(
         places = F.broadcast(places)
 
     words = docs.select(F.col(id_col).alias("doc_id"), normal_words(F.col(text_col)).alias("words"))
-    found = words.select("doc_id", "words", F.posexplode(shingle_hashes(F.col("words"))).alias("place", "hash"))
+    hashed = lambda size: words.select("doc_id", "words", F.posexplode(shingle_hashes(F.col("words"), size)).alias("place", "hash"))
+    found = hashed(SHINGLE)
+    # items too short for a shingle are looked up by runs of their own length
+    for short in items.where(F.col("length") < SHINGLE).select("length").distinct().orderBy("length").collect():
+        found = found.unionAll(hashed(short.length))
     found = found.join(places, found.hash == F.col("shingle"))
     windows = found.select("doc_id", "words", "place", F.explode("fits").alias("fit")).select(
         "doc_id",
