@@ -10,11 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import decontamination, katz, language, mixing, records, secrets, simhash, topk, toxicity, warc
+from tickbars.llm import decontamination, katz, language, mixing, records, secrets, simhash, topk, toxicity, urls, warc
 from tickbars.llm.text import remainder
 
 END_OF_TEXT = 2
 
+#: Host, path prefix and verdict of the rules that pages are judged by.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -105,3 +108,26 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document under a Katz model that nine tenths of them train."""
     found = katz.score_corpus(table(spark, folder, "documents"), remainder(F.col("doc_id"), 10) != 0)
     return found.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every page may be used, with the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    found = urls.judge(table(spark, folder, "pages"), rules)
+    return found.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict")
+
+
+def run_summary(found: DataFrame) -> DataFrame:
+    """Number of runs per document, its longest run, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
