@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "events", "quotes", "pair_csv_lines", "feed_csv_lines", "feed_json_lines", "bar_csv_lines", "bar_json_lines",
-    "venue_csv_lines", "gateway_json_lines",
+    "venue_csv_lines", "gateway_json_lines", "venue_ticks",
 ]
 
 
@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("f", round(v, 9))
+        return ("f", round(float(f"{v:.10g}"), 9))  # sums depend on the order of their terms
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):

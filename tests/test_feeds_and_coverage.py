@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import use_utc
-from tickbars.plans import coverage, feeds, quotes
+from tickbars.operators.bars import BAR_VALUES
+from tickbars.plans import bar_lines, coverage, feeds, quotes
 from tickbars.plans.files_job import bar_files_to_bar_files, main, ticks_to_bar_files
 from tickbars.sources.bar_files import json_bars
 from tickbars.sources.ticks import json_ticks
@@ -113,6 +114,39 @@ def test_gap_report_matches_a_minute_by_minute_walk(spark, data_dir):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_filled_bars_match_a_bucket_by_bucket_walk(spark, data_dir):
+    plain = defaultdict(dict)
+    for r in quotes.quote_bars_by_instrument(spark, _folder(data_dir)).select("symbol", F.unix_seconds("bar_start").alias("at"), "close").collect():
+        plain[r.symbol][r.at] = r.close
+    want = {}
+    for symbol, closes in plain.items():
+        for at in range(min(closes), max(closes), 300):
+            price = closes.get(at, price if at > min(closes) else None)
+            if at not in closes and _open(at // 60):
+                want[symbol, at] = (price,) * 4 + (0,)
+    got = coverage.gap_filled_bars(spark, _folder(data_dir)).where("filled").select("symbol", F.unix_seconds("bar_start"), *BAR_VALUES).collect()
+    # as text, since a NaN price equals nothing
+    assert len(got) == len(want) and {tuple(r)[:2]: repr(tuple(r)[2:]) for r in got} == {k: repr(v) for k, v in want.items()}
+
+
+def test_hourly_bars_from_dirty_lines(spark, tmp):
+    # made-up one-minute bars; volumes come as whole and fractional numbers and as text
+    line = '{"timestamp":"2024-03-04 17:%02d:00","open":%s,"high":3,"low":1,"close":"%s","volume":%s,"symbol":%s}'
+    good = [line % (k, k, k, v, "null") for k, v in enumerate(["12", "12.0", '"12.0"', "1.5", "1e3", '"0.5"'])]
+    bad = [line % (0, 1, 1, v, '"x"') for v in ('"NaN"', '"many"', "null", '"Infinity"')] + ["not a bar"]
+    rows = [("f", i, text) for i, text in enumerate([*bad, *good])]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{tmp}/bar_feed_json_lines.parquet")
+    spark.createDataFrame([r for r in rows if r[2] in good], "file_name string, line_no long, line string").write.parquet(f"{tmp}/bar_json_lines.parquet")
+    want = [("2024-03-04 17:00:00", 0.0, 3.0, 1.0, 5.0, 1038, None)]
+    assert [tuple(r) for r in feeds.rebar_json_bars_quarantine(spark, tmp).collect()] == want
+    assert [tuple(r) for r in bar_lines.rebar_json_bars(spark, tmp).collect()] == want
+    parsed = json_bars(spark.read.parquet(f"{tmp}/bar_feed_json_lines.parquet"))
+    landed = feeds._landed(spark, parsed, f"{tmp}/out", ["line_no"])
+    assert sorted(r.line_no for r in landed.collect()) == list(range(5, 11))
+    quarantined = spark.read.parquet(f"{tmp}/out/landed/kind=quarantine").orderBy("line_no").collect()
+    assert [(r.line, r.reason) for r in quarantined] == [(b, "volume") for b in bad[:4]] + [("not a bar", "not_json")]
+
+
 def test_filled_and_replay_free_bars_keep_their_laws(spark, data_dir):
     plain = quotes.quote_bars_by_instrument(spark, _folder(data_dir)).cache()
     filled = coverage.gap_filled_bars(spark, _folder(data_dir)).cache()

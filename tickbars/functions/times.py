@@ -80,8 +80,8 @@ def epoch_seconds(ts: str | Column) -> Column:
 
 
 def event_time(seconds: str | Column) -> Column:
-    """TIMESTAMP from epoch seconds; the column that makes a row's event time."""
-    return F.timestamp_seconds(_col(seconds))
+    """TIMESTAMP from epoch seconds, to the nearest microsecond; the column that makes a row's event time."""
+    return F.timestamp_micros(F.round(_col(seconds) * F.lit(MICROS)).cast("bigint"))
 
 
 def bucket_start_micros(ts: str | Column, width_seconds: float) -> Column:

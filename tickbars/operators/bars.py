@@ -304,7 +304,7 @@ def multi_width_bars(
     """
     us = _distinct_widths(widths)
     narrow = ohlcv(
-        ticks, gcd(*us) / 1e6, time=time, price=price, instrument=instrument, seq=seq, label=label, keys=True
+        ticks, gcd(*us) / 1e6, time=time, price=price, instrument=instrument, seq=seq, label=label
     )
     return wider_bars(narrow, widths, time=label, instrument=instrument, width_column=width_column)
 
@@ -317,10 +317,12 @@ def wider_bars(
     instrument: str | Sequence[str] | None = None,
     width_column: str = "width_seconds",
 ) -> DataFrame:
-    """Bars that carry tie keys (``keys=True``) rolled up to several widths in one aggregation.
+    """Bars of one width rolled up to several widths in one aggregation.
 
-    Every width must be a whole multiple of the width of ``bars``.  Each bar
-    is paired with every width, so only bars are copied, never ticks.  Rows
+    Every width must be a whole multiple of the width of ``bars``, which hold
+    one row per series and start, as ``ohlcv`` and ``rebar`` give them; so the
+    start alone tells which open and close count.  Each bar is paired with
+    every width, so only bars are copied, never ticks.  Rows
     carry ``width_column`` (BIGINT seconds when all widths are whole, else
     DOUBLE), the instrument, ``time`` and the bar values.
     """
@@ -329,7 +331,7 @@ def wider_bars(
     start, width = epoch_micros(F.col(time)), F.col("_w_us")
     paired = bars.where(F.col(time).isNotNull()).withColumn("_w_us", F.explode(F.array(*[F.lit(w) for w in us])))
     merged = paired.groupBy("_w_us", *inst, (start - F.pmod(start, width)).alias(_BUCKET)).agg(
-        *_measures(None, F.col(OPEN_KEY), F.col(CLOSE_KEY), from_bars=True)
+        *_measures(None, start, -start, from_bars=True)
     )
     whole = all(w % 1_000_000 == 0 for w in us)
     seconds = (width / F.lit(1_000_000)).cast("bigint") if whole else width / F.lit(1e6)

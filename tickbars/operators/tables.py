@@ -1,33 +1,34 @@
-"""A keyed bar table on plain Parquet: upsert of mergeable partial bars.
-
-The table holds one row per key (for example symbol and bar start) with the
-bar values, the open and close tie keys that make bars mergeable, and
-``last_batch``, the id of the last batch merged into the row.  It is
-partitioned by ``bar_date`` (UTC date of the bar start), so an upsert reads
-and rewrites only the days its batch touches.
-
-``upsert`` is idempotent per batch id: update rows whose key already holds
-``last_batch >= batch_id`` are skipped, so replaying a batch (a restarted
-stream, a rerun of a daily job) never counts a tick twice, even if a
-previous attempt stopped after committing some of its days.  Batch ids must
-increase.
+"""A keyed bar table on plain Parquet: batches append partial bars, readers merge them.
+
+A row is one batch's partial bar of one key (for example symbol and bar
+start), with the open and close tie keys that make bars mergeable and
+``last_batch``, the id of its batch.  Rows are partitioned by ``bar_date``
+(UTC date of the bar start).  So a batch writes as much as it brings, however
+large the days it touches are.  Now and then ``compact`` merges what has piled
+up in each day.
+
+``upsert`` is idempotent per batch id: rows of one key and batch are copies of
+each other, and a compacted bar outranks all batches up to its own
+``last_batch``.  Replaying a batch (a restarted stream, a rerun of a daily
+job) thus never counts a tick twice, even if a previous attempt stopped half
+way.  Batch ids must increase.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.aggregates import CLOSE_KEY, OPEN_KEY, high_price
 from tickbars.operators.bars import BAR_VALUES
 from tickbars.sinks.bars import write_partitioned
-from tickbars.storage import delete_own, exists
 
 DATE = "bar_date"
 LAST_BATCH = "last_batch"
+#: Marks bars that ``compact`` has merged.
+MERGED = "merged"
 
 
 def merge_partial_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,10 +46,6 @@ def merge_partial_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out
 
 
-def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def upsert(
     spark: SparkSession,
     table: str,
@@ -56,47 +53,43 @@ def upsert(
     keys: Sequence[str],
     batch_id: int,
     time: str = "bar_start",
-    staging_root: str | None = None,
-    materialized: bool = False,
-    days: Sequence | None = None,
+    compact_every: int = 16,
 ) -> None:
-    """Merge partial bars (``ohlcv(..., keys=True)``) into the keyed table at ``table``.
-
-    The batch's partial bars are staged once (unless ``materialized`` says
-    they are already stored), the touched days are read from them (or given
-    as ``days``, the UTC dates of the batch's bar starts), and the
-    table's rows of those days are merged with them and written back with a
-    dynamic partition overwrite: tasks read the old files of a day before the
-    commit swaps in the new ones, so a failed job leaves the table as it was.
+    """Add a batch of partial bars (``ohlcv(..., keys=True)``) to the keyed table at ``table``.
+
+    Every ``compact_every``-th batch id is followed by a ``compact``.
     """
-    cols = [*keys, *BAR_VALUES, OPEN_KEY, CLOSE_KEY]
-    staged = (
-        updates.select(*cols)
-        .withColumn(DATE, F.to_date(F.col(time)))
-        .withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
+    batch = updates.select(*keys, *BAR_VALUES, OPEN_KEY, CLOSE_KEY).withColumns(
+        {DATE: F.to_date(F.col(time)), LAST_BATCH: F.lit(batch_id).cast("bigint"), MERGED: F.lit(False)}
+    )
+    batch.hint("rebalance", F.col(DATE)).write.mode("append").partitionBy(DATE).parquet(table)
+    if batch_id % compact_every == 0:
+        compact(spark, table)
+
+
+def _merged_rows(rows: DataFrame) -> DataFrame:
+    keys = [c for c in rows.columns if c not in (*BAR_VALUES, OPEN_KEY, CLOSE_KEY, LAST_BATCH, MERGED)]
+    settled = F.max(F.when(F.col(MERGED), F.col(LAST_BATCH))).over(Window.partitionBy(*keys))
+    counted = rows.withColumn("_settled", settled).where(
+        F.col(MERGED) | F.col("_settled").isNull() | (F.col(LAST_BATCH) > F.col("_settled"))
     )
-    staging = None
-    if not materialized:
-        staging = f"{(staging_root or table.rstrip('/') + '_staging').rstrip('/')}/batch-{batch_id}"
-        staged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.schema(staged.schema).parquet(staging)
-    if days is None:
-        days = sorted(r[0] for r in staged.select(DATE).distinct().collect())
+    return merge_partial_bars(counted.dropDuplicates([*keys, LAST_BATCH]), keys)
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Rewrite the days that hold unmerged batches, with one row per bar.
+
+    Tasks read the old files of a day before the commit swaps in the new
+    ones, so a failed run leaves the table as it was.
+    """
+    rows = spark.read.parquet(table)
+    # one value per day
+    days = [r[0] for r in rows.where(~F.col(MERGED)).select(DATE).distinct().collect()]
     if days:
-        if exists(spark, table):
-            current = spark.read.parquet(table).where(F.col(DATE).isin(days))
-            done = current.where(F.col(LAST_BATCH) >= batch_id).select(*keys)
-            fresh = staged.join(done, _same_key(staged, done, keys), "left_anti")
-            both = current.select(*cols, DATE, LAST_BATCH).unionByName(fresh)
-        else:
-            both = staged
-        write_partitioned(merge_partial_bars(both, [*keys, DATE]), table, [DATE])
-    if staging is not None:
-        delete_own(spark, staging)
+        write_partitioned(_merged_rows(rows.where(F.col(DATE).isin(days))).withColumn(MERGED, F.lit(True)), table, [DATE])
 
 
 def read_bars(spark: SparkSession, table: str, keep_date: bool = False) -> DataFrame:
-    """The bars of a keyed table, without the merge bookkeeping."""
-    df = spark.read.parquet(table)
+    """The bars of a keyed table, one row per key, without the merge bookkeeping."""
     drop = [OPEN_KEY, CLOSE_KEY, LAST_BATCH] + ([] if keep_date else [DATE])
-    return df.drop(*drop)
+    return _merged_rows(spark.read.parquet(table)).drop(*drop)

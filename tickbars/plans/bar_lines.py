@@ -37,11 +37,11 @@ def strict_bar_lines(lines: DataFrame, file_type: str, instrument: str | None =
     return require_valid(parsed, ["bar_start", "open", "high", "low", "close", "volume"])
 
 
-def rolled(lines: DataFrame, file_type: str, width: float, keys: bool = False) -> DataFrame:
+def rolled(lines: DataFrame, file_type: str, width: float) -> DataFrame:
     """Typed wider bars (``symbol, bar_start, open, high, low, close, volume``)."""
     check_width(width)
     bars = strict_bar_lines(lines, file_type)
-    return rebar(bars, width, from_width=INPUT_WIDTH, instrument=INSTRUMENT, seq=line_order(lines), keys=keys)
+    return rebar(bars, width, from_width=INPUT_WIDTH, instrument=INSTRUMENT, seq=line_order(lines))
 
 
 def as_text(bars: DataFrame, instrument: str | None = INSTRUMENT) -> DataFrame:
@@ -70,7 +70,7 @@ def multi_level(lines: DataFrame, file_type: str, widths: Sequence[float]) -> Da
     """Wider bars at several widths: lines are parsed and rolled up once, to the greatest width dividing all."""
     for w in widths:
         check_width(w)
-    narrow = rolled(lines, file_type, gcd(*map(width_micros, widths)) / 1e6, keys=True)
+    narrow = rolled(lines, file_type, gcd(*map(width_micros, widths)) / 1e6)
     wide = wider_bars(narrow, widths, instrument=INSTRUMENT)
     return wide.select("width_seconds", format_time("bar_start").alias("timestamp"), *BAR_VALUES, INSTRUMENT)
 

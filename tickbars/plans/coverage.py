@@ -1,30 +1,17 @@
-"""Bar series against the market's calendar: filled gaps, outages and replays.
-
-Markets are open from Sunday 22:00 to Friday 22:00 UTC.
-"""
+"""Bar series against the market's calendar: filled gaps, outages and replays."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.aggregates import close_price, high_price, low_price, open_price, tie_keys
 from tickbars.functions.times import bucket_start_micros, epoch_micros
+from tickbars.functions.trading_hours import FIRST_OPENING, OPEN_SECONDS, WEEK, in_trading_hours
 from tickbars.operators.bars import BAR_VALUES
 from tickbars.plans.common import read_table
 from tickbars.plans.quotes import quote_bars_by_instrument
 
-WEEK = 7 * 86400
-OPEN_SECONDS = 5 * 86400
-#: The first Sunday 22:00 after the epoch, which was a Thursday.
-FIRST_OPENING = 3 * 86400 + 22 * 3600
-
-
-def in_trading_hours(seconds: Column) -> Column:
-    """True where the instant, in seconds since the epoch, lies in the trading week."""
-    return F.pmod(seconds - FIRST_OPENING, F.lit(WEEK)) < OPEN_SECONDS
-
-
 def fill_gaps(bars: DataFrame, width: int, instrument: str) -> DataFrame:
     """Adds a flat bar without volume for every empty bucket in trading hours between a series' bars.
 

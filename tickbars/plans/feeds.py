@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import format_time
 from tickbars.operators.bars import BAR_VALUES, ohlcv, rebar
-from tickbars.operators.guards import invalid_rows, valid_rows
 from tickbars.plans.bar_lines import BAR_SCHEMA, as_text, check_width, strict_bar_lines
 from tickbars.plans.common import output_folder, read_table
-from tickbars.plans.tick_lines import BAR_TEXT_SCHEMA, WIDTH, strict_bars
+from tickbars.plans.sql_parts import csv_tick_lines, json_tick_lines, tick_bars
+from tickbars.plans.tick_lines import BAR_TEXT_SCHEMA, WIDTH, read_landed, split_lines, strict_bars
 from tickbars.sinks.bars import bar_text_frame, write_json_lines
 from tickbars.sources.bar_files import json_bars
 from tickbars.sources.lines import line_order, read_lines
@@ -19,12 +21,10 @@ from tickbars.sources.ticks import csv_ticks, json_ticks
 _PLACE = ["file_name", "line_no"]
 
 
-def _landed(spark: SparkSession, parsed: DataFrame, out: str) -> DataFrame:
-    """Parsed lines written once; invalid ones also fill the quarantine table ``<out>/quarantine``."""
-    parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).write.parquet(f"{out}/parsed")
-    landed = spark.read.parquet(f"{out}/parsed")
-    invalid_rows(landed).write.parquet(f"{out}/quarantine")
-    return valid_rows(landed).drop("line")
+def _landed(spark: SparkSession, parsed: DataFrame, out: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the valid lines; ``<out>/landed`` holds them and, apart from them, the quarantined lines."""
+    valid, _ = split_lines(parsed, f"{out}/landed", columns)
+    return read_landed(spark, valid, parsed.select(*columns).schema)
 
 
 def iso_ticks_to_mid_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +34,8 @@ def iso_ticks_to_mid_bars(spark: SparkSession, folder: str) -> DataFrame:
     """
     parsed = json_ticks(read_table(spark, folder, "iso_json_lines"), "pair", time_format="iso", extra=("desk",))
     out = output_folder(spark, "iso_ticks_to_mid_bars")
-    ticks = _landed(spark, parsed, out)
-    ticks.select("ts", "ask", "bid", "volume", "pair", "desk").write.parquet(f"{out}/ticks")
+    ticks = _landed(spark, parsed, out, [*_PLACE, "ts", "ask", "bid", "volume", "pair", "desk"])
+    ticks.drop(*_PLACE).write.parquet(f"{out}/ticks")
     bars = ohlcv(ticks, WIDTH, price="mid", instrument="pair", seq=_PLACE)
     write_json_lines(bar_text_frame(bars, instrument="pair"), f"{out}/bars")
     return spark.read.schema(BAR_TEXT_SCHEMA + ", pair string").json(f"{out}/bars")
@@ -45,7 +45,8 @@ def rebar_json_bars_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute bar JSON lines to hourly bars per symbol; malformed lines go to a quarantine table."""
     check_width(3600)
     out = output_folder(spark, "rebar_json_bars_quarantine")
-    bars = _landed(spark, json_bars(read_table(spark, folder, "bar_feed_json_lines"), "symbol"), out)
+    parsed = json_bars(read_table(spark, folder, "bar_feed_json_lines"), "symbol")
+    bars = _landed(spark, parsed, out, [*_PLACE, "bar_start", *BAR_VALUES, "symbol"])
     wide = rebar(bars, 3600, from_width=60, instrument="symbol", seq=_PLACE)
     write_json_lines(as_text(wide), f"{out}/bars")
     return spark.read.schema(BAR_SCHEMA).json(f"{out}/bars")
@@ -81,6 +82,23 @@ def consolidated_feed_bars(spark: SparkSession, folder: str) -> DataFrame:
     first, *more = (s.select(*columns) for s in sources)
     for other in more:
         first = first.unionAll(other)
-    ticks = _landed(spark, first, output_folder(spark, "consolidated_feed_bars"))
+    ticks = _landed(spark, first, output_folder(spark, "consolidated_feed_bars"), [*_PLACE, "ts", "ask", "instrument"])
     bars = ohlcv(ticks, WIDTH, instrument="instrument", seq=_PLACE)
     return bars.select(format_time("bar_start").alias("timestamp"), *BAR_VALUES, "instrument")
+
+
+# Result SQL: the same result stated in DuckDB SQL (tables as views under their names) -----------------
+
+_ALL_TICKS = " UNION ALL ".join(
+    f"SELECT {symbol} AS symbol, file_name, line_no, us, ask AS price FROM ({lines}) WHERE reason IS NULL"
+    for symbol, lines in (
+        ("symbol", csv_tick_lines("feed_csv_lines", 5)),
+        ("symbol", json_tick_lines("feed_json_lines", "symbol")),
+        ("'GBPUSD'", csv_tick_lines("pair_csv_lines", 4)),
+    )
+)
+CONSOLIDATED_BARS_SQL = (
+    "SELECT strftime(bar_start, '%Y-%m-%d %H:%M:%S') AS timestamp, open, high, low, close, volume, instrument FROM ("
+    + tick_bars(f"SELECT *, upper(trim(replace(symbol, '/', ''))) AS instrument FROM ({_ALL_TICKS})", WIDTH, "price", "instrument", "file_name, line_no")
+    + ")"
+)

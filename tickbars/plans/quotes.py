@@ -92,8 +92,8 @@ def late_tick_bar_upsert(spark: SparkSession, folder: str, table: str | None = N
     Batches are the UTC dates of ``received_at``, run in order with the date
     (days since year 1) as batch id.  One pass over the quotes builds every
     day's partial bars (grouped by arrival date, symbol and bucket, with tie
-    keys) and writes them partitioned by arrival date; each run then merges
-    its day's partial bars into the touched keys of the table.  The result is
+    keys) and writes them partitioned by arrival date; each run then adds
+    its day's partial bars to the table.  The result is
     the same as recomputing each touched bar over all quotes received so
     far.  Reruns of a batch change nothing.
     """
@@ -104,14 +104,9 @@ def late_tick_bar_upsert(spark: SparkSession, folder: str, table: str | None = N
     partial = ohlcv(q, WIDTH, instrument=[ARRIVAL, INSTRUMENT], seq=SEQ, keys=True)
     write_partitioned(partial, arrivals, [ARRIVAL])
     landed = spark.read.schema(partial.schema).parquet(arrivals)
-    # Arrival days and the bar dates each one touches: one small job for all runs.
-    touched: dict = {}
-    for arrival, bar_date in landed.select(ARRIVAL, F.to_date("bar_start")).distinct().collect():
-        touched.setdefault(arrival, []).append(bar_date)
-    days = sorted(touched)
+    days = sorted(r[0] for r in landed.select(ARRIVAL).distinct().collect())
     for day in days:
-        day_bars = landed.where(F.col(ARRIVAL) == F.lit(day)).drop(ARRIVAL)
-        upsert(spark, table, day_bars, KEYS, day.toordinal(), materialized=True, days=sorted(touched[day]))
+        upsert(spark, table, landed.where(F.col(ARRIVAL) == F.lit(day)).drop(ARRIVAL), KEYS, day.toordinal())
     if not days:
         return spark.createDataFrame([], partial.select(*KEYS, *BAR_VALUES).schema)
     return read_bars(spark, table).select(*KEYS, *BAR_VALUES)

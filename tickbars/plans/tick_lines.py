@@ -11,8 +11,11 @@ order at both ends of a bar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickbars.functions.times import format_time
 from tickbars.operators.bars import BAR_VALUES, ohlcv
@@ -47,16 +50,14 @@ def strict_bars(
     return bar_text_frame(bars, instrument=instrument)
 
 
-def quarantine_split(parsed: DataFrame, out: str, instrument: str | None = None, extra: tuple[str, ...] = ()) -> tuple[str, str]:
-    """Land parsed lines in one pass: valid ticks and quarantined lines.
+def split_lines(parsed: DataFrame, out: str, columns: Sequence[str]) -> tuple[str, str]:
+    """Land parsed lines in one pass: ``columns`` of the valid ones, and the quarantined lines.
 
-    One write, partitioned by ``kind``, holds both tables; returns the folders
-    of the tick table and of the quarantine table.
+    One write, partitioned by ``kind``, holds both tables; returns their folders.
     """
-    tick_cols = [*line_order(parsed), *TICK_VALUES, *([instrument] if instrument else []), *extra]
     valid = F.col("reason").isNull()
     landed = parsed.select(
-        *tick_cols,
+        *columns,
         F.when(~valid, F.col("line")).alias("line"),
         "reason",
         F.when(valid, F.lit("tick")).otherwise(F.lit("quarantine")).alias("kind"),
@@ -65,7 +66,12 @@ def quarantine_split(parsed: DataFrame, out: str, instrument: str | None = None,
     return f"{out}/kind=tick", f"{out}/kind=quarantine"
 
 
-def read_landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def quarantine_split(parsed: DataFrame, out: str, instrument: str | None = None, extra: tuple[str, ...] = ()) -> tuple[str, str]:
+    """Folders of the tick table and of the quarantine table after landing parsed tick lines in one pass."""
+    return split_lines(parsed, out, [*line_order(parsed), *TICK_VALUES, *([instrument] if instrument else []), *extra])
+
+
+def read_landed(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """A landed table; empty when its partition holds no rows (and so was never written)."""
     if not exists(spark, folder):
         return spark.createDataFrame([], schema)
@@ -152,25 +158,28 @@ def bars_dict_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_dict_lines(spark, out, BAR_TEXT_SCHEMA)
 
 
+def _tick_table(spark: SparkSession, ticks: DataFrame, name: str) -> DataFrame:
+    """Ticks written as a new table, which is removed again if the write fails."""
+    out = output_folder(spark, name)
+    try:
+        ticks.write.mode("errorifexists").parquet(out)
+    except Exception:
+        delete_own(spark, out)
+        raise
+    return spark.read.parquet(out)
+
+
 def csv_lines_to_tick_table(spark: SparkSession, folder: str) -> DataFrame:
     """Land one-series tick CSV lines as a typed tick table; one bad line fails the job."""
     parsed = require_valid(csv_ticks(read_table(spark, folder, "pair_csv_lines")), ["ts", "ask", "bid", "volume"])
-    out = output_folder(spark, "csv_lines_to_tick_table")
-    parsed.select(*TICK_COLUMNS).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return _tick_table(spark, parsed.select(*TICK_COLUMNS), "csv_lines_to_tick_table")
 
 
 def json_lines_to_tick_table(spark: SparkSession, folder: str) -> DataFrame:
     """Land JSON-lines ticks with their symbol as a typed tick table; one bad line fails the job."""
     parsed = json_ticks(read_table(spark, folder, "gateway_json_lines"), "symbol")
     parsed = require_valid(parsed, ["ts", "ask", "bid", "volume", "symbol"])
-    out = output_folder(spark, "json_lines_to_tick_table")
-    try:
-        parsed.select(*TICK_COLUMNS, "symbol").write.mode("errorifexists").parquet(out)
-    except Exception:
-        delete_own(spark, out)
-        raise
-    return spark.read.parquet(out)
+    return _tick_table(spark, parsed.select(*TICK_COLUMNS, "symbol"), "json_lines_to_tick_table")
 
 
 def validate_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

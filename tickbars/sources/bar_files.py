@@ -3,7 +3,7 @@
 CSV: ``timestamp,open,high,low,close,volume,instrument`` with the bar start
 as ``yyyy-MM-dd HH:mm:ss`` UTC.  JSON lines: one object with the same keys,
 the instrument under ``symbol`` by default.  Output columns:
-``bar_start TIMESTAMP, open, high, low, close DOUBLE, volume BIGINT,
+``bar_start TIMESTAMP, open, high, low, close, volume DOUBLE,
 <instrument> STRING`` plus ``reason`` (NULL when well formed).
 """
 
@@ -36,7 +36,9 @@ def _bar_time(text: Column) -> Column:
 
 def _typed(texts: dict[str, Column]) -> tuple[dict[str, Column], list[tuple[str, Column]]]:
     start = _bar_time(texts["timestamp"])
-    values = {k: number(texts[k]) for k in PRICE_FIELDS} | {"volume": texts["volume"].try_cast("bigint")}
+    values = {k: number(texts[k]) for k in (*PRICE_FIELDS, "volume")}
+    # a volume is summed up and then made whole, so it has to be finite
+    values["volume"] = F.when(F.abs(values["volume"]) < float("inf"), values["volume"])
     checks = [("timestamp", start.isNotNull()), *((k, v.isNotNull()) for k, v in values.items())]
     return {"bar_start": start, **values}, checks
 
