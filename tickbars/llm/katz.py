@@ -36,8 +36,10 @@ from tickbars.llm.text import saved
 
 #: Words with short codes; their counts are sent to every task (about 1 MB).
 HEAD = 1 << 16
-#: Pair occurrences that one bucket holds on average, about 150 bytes each while it is counted.
+#: Pair occurrences that one bucket holds on average, about 60 bytes each while it is counted.
 BUCKET_PAIRS = 2_000_000
+#: A bucket is counted in so many parts, one after the other, which keeps the sorting arrays small.
+_PARTS = 8
 #: Pair buckets per bucket of first words.  Fewer of those keep the blocks sent between the two large.
 _FIRSTS_SHARE = 4
 #: Partial scores travel as whole multiples of this, which packs to half the size of floats.
@@ -301,35 +303,47 @@ def _count_pairs(model, buckets: int):
         first, second, times = (np.concatenate(x) for x in list(zip(*parts))[1:])
         blocks = [{"batch": b["batch"], "n": b["n"]} for b in blocks]
         del parts, table
-        learned = times * (doc & 1).astype(np.int64)
-        order, starts, pair = _grouped(_mixed(first * _ODD + second))
-        seen = np.add.reduceat(learned[order], starts)
-        count = np.zeros(len(second), np.int64)  # of the second word
-        head = second < _TAIL
-        count[head] = words.counts[second[head].astype(np.int64)]
-        if not head.all():
-            _, _, word = _grouped(second[~head])
-            count[~head] = np.bincount(word, learned[~head]).astype(np.int64)[word]
-
-        one = order[starts]  # one entry per kind of pair
-        one = one[seen > 0]
-        h, w, r = first[one], second[one], seen[seen > 0]
-        share = words.probability(count[one])
-        out.append(("counts", int(key[0].as_py()), 0, len(h), _pack(h, w, r.astype(np.uint32))))
-        out += [("kinds", k, 0, int((r == k).sum()), None) for k in range(1, SMALL + 2)]
+        times_seen = np.empty(len(second), np.uint32)  # of each entry's pair, in training
+        count = np.empty(len(second), np.int64)  # of its second word
+        places_of = _mixed(second) >> np.uint64(32)  # a word's pairs stay together, as in the bucket itself
+        kinds, known = np.zeros(SMALL + 2, np.int64), []
+        for part in range(_PARTS):
+            at = np.flatnonzero(places_of % np.uint64(_PARTS) == part)
+            h, w = first[at], second[at]
+            learned = times[at] * (doc[at] & 1).astype(np.int64)
+            order, starts, pair = _grouped(_mixed(h * _ODD + w))
+            seen = np.add.reduceat(learned[order], starts) if len(at) else learned
+            times_seen[at] = seen[pair]
+            counted = np.zeros(len(at), np.int64)
+            head = w < _TAIL
+            counted[head] = words.counts[w[head].astype(np.int64)]
+            if not head.all():
+                _, _, word = _grouped(w[~head])
+                counted[~head] = np.bincount(word, learned[~head]).astype(np.int64)[word]
+            count[at] = counted
+
+            one = order[starts]  # one entry per kind of pair
+            one = one[seen > 0]
+            h, w, r = h[one], w[one], seen[seen > 0]
+            out.append(("counts", int(key[0].as_py()), part, len(h), _pack(h, w, r.astype(np.uint32))))
+            size = np.minimum(r, SMALL + 1)
+            kinds += np.bincount(size, minlength=SMALL + 2)
+            known.append((h, size.astype(np.uint8), words.probability(counted[one])))
+        out += [("kinds", k, 0, int(kinds[k]), None) for k in range(1, SMALL + 2)]
         # sums per first word, made here so that a very common one sends one entry
+        h, size, share = (np.concatenate(x) for x in zip(*known))
+        del known, second, places_of, at, w, learned, order, pair, counted, head, one
         by, at, group = _grouped(h)
-        size = np.minimum(r, SMALL + 1)
         sums = [np.bincount(group, size == k, len(at)).astype(np.uint32) for k in range(1, SMALL + 2)]
         firsts, shares = h[by[at]], np.bincount(group, share, len(at))
-        del order, one, second, w, by, group, size, learned
+        del by, group, size, share, h
         out += split_by_word("firsts", firsts, shares, *sums)
 
         low, away = 0, []
         for b in blocks:  # a block at a time, which keeps the scores of the whole bucket out of memory
             own = slice(low, low + b["n"])
             low += b["n"]
-            c, r, t, h, text = count[own], seen[pair[own]], times[own], first[own], doc[own]
+            c, r, t, h, text = count[own], times_seen[own], times[own], first[own], doc[own]
             lone = r == 0
             if lone.any():
                 away.append((h[lone], np.full(lone.sum(), b["batch"]), text[lone] >> 1, t[lone]))
