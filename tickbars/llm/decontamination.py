@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from tickbars.llm.text import saved
 
 SHINGLE = 5
-#: Benchmarks of up to this many shingles are sent to every task (16 bytes each); larger ones are joined by shuffle.
-_SENT_SHINGLES = 2_000_000
 
 
 def normal_words(text: Column) -> Column:
@@ -67,50 +65,40 @@ def _similarity(a: Column, b: Column) -> Column:
     return low / (F.size(a) + F.size(b) - low)
 
 
-def contaminated_windows(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    radius: int = 15,
-    threshold: float = 0.8,
-    id_col: str = "doc_id",
-    item_col: str = "item_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """(doc_id, item_id, start, length, similarity) of every window that holds a benchmark item.
+def text_key(text: Column) -> Column:
+    """Tells texts apart, so that rows without an id or with a repeated one are handled like any other."""
+    return F.md5(text)
 
-    start counts words from 0, length is the item's own number of words.  A
-    document holding an item twice gives two rows; windows that overlap for
-    the same item all appear.  Items without words match nothing.  Null texts
-    and empty tables give no rows; repeated rows give one result.
-    """
+
+def _windows(
+    docs: DataFrame, benchmark: DataFrame, radius: int, threshold: float, id_col: str, item_col: str, text_col: str
+) -> DataFrame:
+    """The rows of ``contaminated_windows`` with the key of their text."""
     items = benchmark.select(F.col(item_col).alias("item_id"), normal_words(F.col(text_col)).alias("words")).where("size(words) > 0")
     items = items.select("item_id", F.size("words").alias("length"), shingle_hashes(F.col("words")).alias("shingles"), simhash(F.col("words")).alias("item_fp"))
     items = saved(items, "items")
+    # saved, so that its size decides between sending it to every task and a shuffle
     places = saved(
         items.select("length", F.posexplode("shingles").alias("at", "shingle")).groupBy("shingle").agg(F.collect_set(F.struct("at", "length")).alias("fits")),
         "item-shingles",
     )
-    if places.count() <= _SENT_SHINGLES:
-        places = F.broadcast(places)
 
-    words = docs.select(F.col(id_col).alias("doc_id"), normal_words(F.col(text_col)).alias("words"))
-    hashed = lambda size: words.select("doc_id", "words", F.posexplode(shingle_hashes(F.col("words"), size)).alias("place", "hash"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), text_key(F.col(text_col)).alias("text_key"))
+    words = docs.select("text_key", normal_words(F.col("text")).alias("words"))
+    hashed = lambda size: words.select("text_key", F.posexplode(shingle_hashes(F.col("words"), size)).alias("place", "hash"))
     found = hashed(SHINGLE)
     # items too short for a shingle are looked up by runs of their own length
     for short in items.where(F.col("length") < SHINGLE).select("length").distinct().orderBy("length").collect():
         found = found.unionAll(hashed(short.length))
-    found = found.join(places, found.hash == F.col("shingle"))
-    windows = found.select("doc_id", "words", "place", F.explode("fits").alias("fit")).select(
-        "doc_id",
-        F.greatest(F.col("place") - F.col("fit.at"), F.lit(0)).alias("start"),
-        F.col("fit.length").alias("length"),
-        "words",
-    )
-    # the window's own words are cut out before anything is shuffled
-    windows = saved(
-        windows.select("doc_id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("words")).distinct(),
-        "windows",
-    )
+    found = found.join(places, found.hash == F.col("shingle")).select("text_key", "place", F.explode("fits").alias("fit"))
+    window = F.struct(F.greatest(F.col("place") - F.col("fit.at"), F.lit(0)).alias("start"), F.col("fit.length").alias("length"))
+    hits = saved(found.groupBy("text_key").agg(F.collect_set(window).alias("windows")), "hits")
+    # only texts with hits are split into words again, and each window keeps its own words alone
+    hit = docs.join(hits, "text_key").select("doc_id", "text_key", "windows", normal_words(F.col("text")).alias("words"))
+    cut = F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["length"].alias("length"), F.slice("words", w["start"] + 1, w["length"]).alias("words")))
+    # asking for the size as well keeps the words from being split anew for every window
+    windows = hit.select("doc_id", "text_key", F.explode(F.when(F.size("words") > 0, cut)).alias("w"))
+    windows = saved(windows.select("doc_id", "text_key", "w.*").distinct(), "windows")
     # fingerprints depend on the words alone, so passages that many documents share are judged once
     texts = windows.select("length", "words").distinct().select("length", "words", simhash(F.col("words")).alias("fp"))
     texts = saved(texts, "window-texts")
@@ -122,12 +110,31 @@ def contaminated_windows(
     alike = near.select("length", "words", "item_id", "shingles").distinct().select(
         F.col("length").alias("_length"), F.col("words").alias("_words"), "item_id", _similarity(shingle_hashes(F.col("words")), F.col("shingles")).alias("similarity")
     ).where(F.col("similarity") >= threshold)
-    return windows.join(alike, (windows.length == F.col("_length")) & (windows.words == F.col("_words"))).select(
-        "doc_id", "item_id", "start", "length", "similarity"
-    )
+    return windows.join(alike, (windows.length == F.col("_length")) & (windows.words == F.col("_words")))
+
+
+def contaminated_windows(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    radius: int = 15,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    item_col: str = "item_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """(doc_id, item_id, start, length, similarity) of every window that holds a benchmark item.
+
+    start counts words from 0, length is the item's own number of words.  A
+    document holding an item twice gives two rows; windows that overlap for
+    the same item all appear.  Items without words match nothing.  Null texts
+    and empty tables give no rows; repeated rows give one result.
+    """
+    found = _windows(docs, benchmark, radius, threshold, id_col, item_col, text_col)
+    return found.select("doc_id", "item_id", "start", "length", "similarity")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, radius: int = 15, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    bad = saved(contaminated_windows(docs, benchmark, radius, threshold).select(F.col("doc_id").alias("_bad")).distinct(), "contaminated")
-    return docs.join(bad, docs.doc_id == bad["_bad"], "left_anti")
+    """``docs`` without the documents that hold a benchmark item, whatever their ids."""
+    found = _windows(docs, benchmark, radius, threshold, "doc_id", "item_id", "text")
+    bad = saved(found.select(F.col("text_key").alias("_bad")).distinct(), "contaminated")
+    return docs.join(bad, text_key(docs.text) == bad["_bad"], "left_anti")

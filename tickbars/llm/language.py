@@ -160,12 +160,13 @@ def fit(
     """Train on the ``usable`` rows that have a text and a language.
 
     About ``docs_per_language`` documents per language are used, picked by a
-    hash of their id, with ``windows_per_doc`` windows of each at spread-out
-    places; that bounds what reaches the driver.  No labelled row gives a
+    hash of their id and text, with ``windows_per_doc`` windows of each at
+    spread-out places; that bounds what reaches the driver, since equal windows
+    count once.  No labelled row gives a
     network without languages, which calls every text undetermined.
     """
     rows = docs.where(usable & (F.col(lang_col) != UNDETERMINED)).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(F.col(id_col).cast("string")).alias("pick"), F.col(text_col).alias("text")
+        F.col(lang_col).alias("lang"), F.xxhash64(F.col(id_col).cast("string"), text_col).alias("pick"), F.col(text_col).alias("text")
     )
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(counts)
@@ -184,7 +185,7 @@ def fit(
                     data.append(windows[(pick + k * (len(windows) // windows_per_doc or 1)) % len(windows)].tobytes())
             yield pa.record_batch([pa.array(lang, pa.string()), pa.array(data, pa.binary())], names=["lang", "bytes"])
 
-    got = rows.mapInArrow(run, "lang string, bytes binary").toArrow().sort_by([("lang", "ascending"), ("bytes", "ascending")])
+    got = rows.mapInArrow(run, "lang string, bytes binary").distinct().toArrow().sort_by([("lang", "ascending"), ("bytes", "ascending")])
     windows = np.frombuffer(b"".join(got["bytes"].to_pylist()), np.uint8).reshape(-1, WINDOW)
     place = {k: i for i, k in enumerate(languages)}
     labels = np.array([place[x] for x in got["lang"].to_pylist()], np.int64)
@@ -192,7 +193,7 @@ def fit(
     return train(np.concatenate((windows, foreign)), np.concatenate((labels, np.full(len(foreign), len(languages)))), languages)
 
 
-def _scored(net: ByteNetwork, texts: list[str | None]) -> tuple[list[str], list[float]]:
+def _scored(net: ByteNetwork, texts: list[str | None], reject: bool) -> tuple[list[str], list[float]]:
     names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
     if not net.languages:
         return names, scores
@@ -214,25 +215,28 @@ def _scored(net: ByteNetwork, texts: list[str | None]) -> tuple[list[str], list[
                 np.add.at(counts, own, 1)
                 held, owner, size = [], [], 0
     for i in known:
-        if sums[i, -1] >= _FOREIGN * counts[i]:
+        if reject and sums[i, -1] >= _FOREIGN * counts[i]:
             continue
         best = int(sums[i, :-1].argmax())
         names[i], scores[i] = net.languages[best], float(min(1.0, sums[i, best] / counts[i]))
     return names, scores
 
 
-def identify(docs: DataFrame, net: ByteNetwork, text_col: str = "text", keep: tuple[str, ...] | None = None) -> DataFrame:
+def identify(
+    docs: DataFrame, net: ByteNetwork, text_col: str = "text", keep: tuple[str, ...] | None = None, reject: bool = False
+) -> DataFrame:
     """``docs`` with lang_pred and lang_score: the mean probability over all windows of the text.
 
-    A null text, one without any letter and one that fits no learned language
-    is ``und`` with score 0.  The columns ``keep`` names (default: all) pass through unchanged.
+    A null text and one without any letter is ``und`` with score 0; with
+    ``reject``, so is one that fits no learned language.  Otherwise every text
+    with letters gets the learned language it comes closest to.  The columns ``keep`` names (default: all) pass through unchanged.
     """
     keep = tuple(docs.columns) if keep is None else keep
     model = docs.sparkSession.sparkContext.broadcast(net)  # a few hundred KB at any corpus size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            names, scores = _scored(model.value, b.column(b.schema.get_field_index(text_col)).to_pylist())
+            names, scores = _scored(model.value, b.column(b.schema.get_field_index(text_col)).to_pylist(), reject)
             yield pa.RecordBatch.from_arrays(
                 [*(b.column(b.schema.get_field_index(c)) for c in keep), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 names=[*keep, "lang_pred", "lang_score"],

@@ -124,6 +124,27 @@ def candidates(postings: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return masks.select("id", kinds.alias("rules")).where("size(rules) > 0")
 
 
+#: Matches per block.  Arrays are copied as they grow, so a text's matches are listed block by block.
+_BLOCK = 128
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed a single time, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(_BLOCK))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda k: F.slice(items, k, _BLOCK))
+
+
+def _running(sizes: Column) -> Column:
+    """Sum of all sizes before each one."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+    step = lambda acc, n: F.struct((acc["at"] + n).alias("at"), F.array_append(acc["out"], acc["at"]).alias("out"))
+    return F.aggregate(sizes, start, step, lambda acc: acc["out"])
+
+
 def spans_of(text: Column, rule: Rule, order: int) -> Column:
     """Array of (start, kind_order, kind, end) of the rule's matches, leftmost first, in code points."""
     pattern = F.lit(rule.pattern)
@@ -132,9 +153,9 @@ def spans_of(text: Column, rule: Rule, order: int) -> Column:
     empty = F.array().cast(f"array<{kind}>")
     lengths = F.zip_with(between, matches, lambda b, m: F.struct(F.length(b).alias("gap"), m.alias("match")))
     lengths = F.filter(lengths, lambda x: x["match"].isNotNull())
-    walk = F.aggregate(
-        lengths,
-        F.struct(F.lit(0).alias("at"), empty.alias("out")),
+    walk = lambda block, before: F.aggregate(
+        block,
+        F.struct(before.alias("at"), empty.alias("out")),
         lambda acc, x: F.struct(
             (acc["at"] + x["gap"] + F.length(x["match"])).alias("at"),
             F.when(
@@ -152,7 +173,9 @@ def spans_of(text: Column, rule: Rule, order: int) -> Column:
         ),
         lambda acc: acc["out"],
     )
-    return F.when(text.rlike(rule.pattern), walk).otherwise(empty)
+    size = lambda block: F.aggregate(block, F.lit(0), lambda acc, x: acc + x["gap"] + F.length(x["match"]))
+    listed = lambda blocks: F.flatten(F.zip_with(blocks, _running(F.transform(blocks, size)), walk))
+    return F.when(text.rlike(rule.pattern), _once(lengths, lambda all_: _once(_blocks(all_), listed))).otherwise(empty)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
