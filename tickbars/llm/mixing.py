@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.llm.text import WORD, saved
+from tickbars.llm.text import WORD, saved, with_rows
 
 #: Documents per slice of a source's shuffled order.
 _SLICE_ROWS = 2_500
@@ -60,21 +60,22 @@ def by_rank(sources: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) ->
     return sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (rank % len(weights) + 1).cast("int")))
 
 
-def schedule(docs: DataFrame, weigh=by_rank, max_repeats: int = 3, seed: int = 17) -> DataFrame:
+def schedule(docs: DataFrame, weigh=by_rank, max_repeats: int = 3, seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document with its place in every round of its source.
 
     Columns: id, source, size, source_size, target, upto (words of the source
     up to and including the document), copies (how many rounds take it).  ``weigh`` maps (source, size, rows) to the same rows with a
     weight above 0.  Documents without words take no room and are taken once.
-    Documents with the same id, source and size are taken
-    together.
+    Missing and repeated ids make no difference: every row has its own place.
+    The columns that ``keep`` names pass through.
     """
     rows = saved(
         docs.select(
             F.col("doc_id").alias("id"),
-            F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed)).alias("order_key"),
+            F.xxhash64(F.col("doc_id").cast("string"), "text", F.lit(seed)).alias("order_key"),
             "source",
             word_count(F.col("text")).alias("size"),
+            *keep,
         ),
         "sizes",
     )
@@ -94,15 +95,15 @@ def schedule(docs: DataFrame, weigh=by_rank, max_repeats: int = 3, seed: int = 1
     sums = sums.select(
         F.col("source").alias("of_source"), F.col("slice").alias("of_slice"), F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before")
     )
-    # rows that tie in order and id share one running total, whatever order they arrive in
-    inside = Window.partitionBy("source", "slice").orderBy("order_key", "id")
+    # rows that tie here are copies of each other, so any order among them gives the same mix
+    inside = Window.partitionBy("source", "slice").orderBy("order_key", "id").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("inside", F.sum("size").over(inside)).join(
         sums, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice"))
     )
     return (
         placed.withColumn("upto", F.col("before") + F.col("inside"))
         .withColumn("copies", _rounds_taken(max_repeats))
-        .select("id", "source", "size", "source_size", "target", "upto", "copies")
+        .select("id", "source", "size", "source_size", "target", "upto", "copies", *keep)
     )
 
 
@@ -122,21 +123,16 @@ def mix(docs: DataFrame, weigh=by_rank, max_repeats: int = 3, seed: int = 17) ->
     never more than ``max_repeats`` times.  Every column of ``docs`` passes
     through.
     """
-    places = schedule(docs, weigh, max_repeats, seed).where("copies > 0").select(
-        F.col("id").alias("_id"),
-        F.col("source").alias("_source"),
-        F.col("size").alias("_size"),
+    rows = with_rows(docs)
+    places = schedule(rows, weigh, max_repeats, seed, keep=("_row",)).where("copies > 0").select(
+        F.col("_row").alias("_of"),
         F.explode(F.transform(F.sequence(F.lit(1), F.col("copies")), lambda r: F.struct(
             (r - 1).alias("round"),
             (((r - 1) * F.col("source_size") + F.col("upto")) / F.greatest(F.col("target"), F.lit(1.0))).alias("finish"),
         ))).alias("_place"),
     )
-    places = saved(places.distinct(), "mix")
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    same = (
-        sized.doc_id.eqNullSafe(places["_id"]) & sized.source.eqNullSafe(places["_source"]) & (sized["_words"] == places["_size"])
-    )
-    mixed = sized.join(places, same).select(
-        *(sized[c] for c in docs.columns), F.col("_place.round").alias("mix_round"), F.col("_place.finish").alias("mix_finish")
+    places = saved(places, "mix")
+    mixed = rows.join(places, rows["_row"] == places["_of"]).select(
+        *(rows[c] for c in docs.columns), F.col("_place.round").alias("mix_round"), F.col("_place.finish").alias("mix_finish")
     )
     return mixed.orderBy("mix_finish", "doc_id", "mix_round")

@@ -20,13 +20,13 @@ import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.text import open_input, open_output, partitions_for
@@ -147,20 +147,34 @@ def _pieces(text: str) -> list[str]:
 
 
 def write_records(
-    docs: DataFrame, tokenizer_file: str, end_id: int, path: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    path: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    order: Sequence[Column | str] | None = None,
 ) -> DataFrame:
-    """Encode and write every text in ascending id order; returns the saved index.
+    """Encode and write every text in ascending order of ``order`` (default: the ids); returns the saved index.
 
-    Index columns: file (rising with the ids), id, at (place in the file),
+    Index columns: file (rising with the order), id, at (place in the file),
     first_token (ids before it in the file), offset, bytes.  A null text is
-    encoded as an empty one.  Null ids come first; repeated ids lie side by
-    side.  An empty table gives an empty index.
+    encoded as an empty one.  Nulls come first, and rows that tie lie side by
+    side, by a hash of their text.  An empty table gives an empty index.
     """
     spark = docs.sparkSession
     path = path or new_folder(spark, "token-records")
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.repartitionByRange(partitions_for(spark), "id").sortWithinPartitions("id", "text")
+    places = [F.col(o) if isinstance(o, str) else o for o in order or [id_col]]
+    rows = docs.select(
+        F.col(id_col).alias("id"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        *(p.alias(f"order{i}") for i, p in enumerate(places)),
+        F.xxhash64(text_col).alias("tie"),
+        F.monotonically_increasing_id().alias("row"),  # spreads a large group of equal rows
+    )
+    keys = [*(f"order{i}" for i in range(len(places))), "tie", "row"]
+    rows = rows.repartitionByRange(partitions_for(spark), *keys).sortWithinPartitions(*keys).select("id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.graph import components
-from tickbars.llm.text import lower_words, saved
+from tickbars.llm.text import lower_words, saved, with_rows
 
 #: Shingles whose bits are summed at a time, which bounds the memory of very long texts.
 _CHUNK = 1 << 16
@@ -171,11 +171,13 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group: that with the smallest doc_id.
 
-    Rows without an id always stay, since nothing tells them apart.  Of rows
-    that repeat the kept id, all stay.
+    Rows without an id stay only where their group has no other.  Of rows that
+    repeat the smallest id, one stays.
     """
-    gone = near_duplicates(docs, shingle, radius).where("id != component").select(F.col("id").alias("_gone"))
-    gone = saved(gone.distinct(), "dropped")
-    return docs.join(gone, docs.doc_id == gone["_gone"], "left_anti")
+    rows = with_rows(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = near_duplicates(rows.select(rank.alias("rank"), "text"), shingle, radius, id_col="rank")
+    gone = saved(found.where("id != component").select(F.col("id._row").alias("_gone")), "dropped")
+    return rows.join(gone, rows["_row"] == gone["_gone"], "left_anti").select(*docs.columns)

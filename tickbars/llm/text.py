@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 import pyarrow.fs as pafs
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """Adds _row (file, at): the place of each row in its files, which tells all rows apart.
+
+    ``docs`` that do not come straight from Parquet files are written to
+    shared storage first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = saved(docs, "rows")
+    return docs.withColumn("_row", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")))
+
+
 def open_output(path: str):
     """A binary output stream for a path or URI on shared storage."""
     fs, where = pafs.FileSystem.from_uri(path)
