@@ -19,11 +19,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     net = language.fit(docs, F.lit(True))
     if not net.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.identify(docs, net).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    return language.identify(docs, net, reject=True).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of near copies."""
+    """Keep one row, that with the smallest doc_id, of each group of near copies."""
     return simhash.without_near_duplicates(docs, shingle=4, radius=4)
 
 
@@ -38,8 +38,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every remaining document in binary files, summed up as read back from them."""
-    index = records.write_records(docs, tokenizer_file(), END_OF_TEXT)
+    """Token ids of every row in binary files, in the training order that the mix wrote; summed up as read back."""
+    # Spark numbers the files of a sorted table in their order
+    order = [F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int"), F.col("_metadata.row_index")]
+    index = records.write_records(docs, tokenizer_file(), END_OF_TEXT, order=order)
     read = records.with_starts(records.record_summaries(index))
     return read.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32", "file")
 
