@@ -13,10 +13,12 @@ from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.text import saved
+from tickbars.storage import new_folder
 
 #: Bytes of query vectors that one pass sends to every task.
 _PASS_BYTES = 32 << 20
@@ -88,14 +90,14 @@ def top_k(
     queries = rows.where(is_query)
     count, components = queries.agg(F.count("*"), F.sum(F.size("v"))).first()
     passes = max(1, ceil((components or 0) * 8 / _PASS_BYTES))
-    lists = None
+    path = new_folder(rows.sparkSession, "top-lists")
     for p in range(passes):
         part = queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == p)
-        found = _lists(rows, part.toArrow(), k)
-        lists = found if lists is None else lists.unionAll(found)
-    lists = saved(lists, "top-lists")
-    # a union numbers its partitions on from one pass to the next
-    slots = max(1, passes * rows.rdd.getNumPartitions())
+        lists, sent = _lists(rows, part.toArrow(), k)
+        lists.write.parquet(f"{path}/pass={p}")
+        sent.destroy()  # no more than one pass of queries is held at a time
+    lists = rows.sparkSession.read.parquet(path).drop("pass")
+    slots = max(1, rows.rdd.getNumPartitions())
     better = Window.orderBy(F.desc("score"), "id")
     while True:
         slots = ceil(slots / _FAN_IN)
@@ -106,8 +108,8 @@ def top_k(
         lists = lists.drop("rank")
 
 
-def _lists(rows: DataFrame, queries: pa.Table, k: int) -> DataFrame:
-    """Each task's k best candidates per query, with the task's number as slot."""
+def _lists(rows: DataFrame, queries: pa.Table, k: int) -> tuple[DataFrame, Broadcast]:
+    """Each task's k best candidates per query, with the task's number as slot, and the queries as sent to the tasks."""
     lengths = np.array([len(v) for v in queries["v"]], np.int64)
     ids = queries["id"].to_numpy()
     blocks = {
@@ -149,4 +151,4 @@ def _lists(rows: DataFrame, queries: pa.Table, k: int) -> DataFrame:
                 names=["query_id", "id", "score", "slot"],
             )
 
-    return rows.mapInArrow(run, "query_id bigint, id bigint, score bigint, slot bigint")
+    return rows.mapInArrow(run, "query_id bigint, id bigint, score bigint, slot bigint"), sent
