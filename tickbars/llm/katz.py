@@ -23,6 +23,7 @@ make the trip of step 3.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -55,6 +56,14 @@ _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _ZSTD = pa.Codec("zstd", compression_level=1)
 
 
+def _release() -> None:
+    """Hand freed memory back to the system, since Python workers live on after their task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
@@ -176,9 +185,10 @@ def _count_words(docs: DataFrame) -> DataFrame:
             for texts in _portions(b.column(0)):
                 held.append(_tokens(texts)[0])
                 size += len(held[-1])
-                if size > 2_000_000:
+                if size > 1_000_000:
                     yield flush()
                     size = 0
+                    _release()
         if held:
             yield flush()
 
@@ -263,6 +273,8 @@ def _pairs(docs: DataFrame, model, buckets: int) -> DataFrame:
                     out.write_batch(head)
                 rows.append(("texts", batch // (1 << 24) % buckets, batch, len(texts), sink.getvalue().to_pybytes()))
                 yield from _blocks(rows).to_batches()
+                del rows, first, second, doc, order, new, times, bucket
+                _release()
                 batch += 1
 
     return docs.mapInArrow(run, _BLOCK)
@@ -298,11 +310,14 @@ def _count_pairs(model, buckets: int):
         blocks = [b for b in blocks if b["kind"] == "pairs"]
         if not blocks:
             return _blocks(out)
-        parts = [_unpack(b["data"], b["n"], "<u4", "<u8", "<u8", "<u4") for b in blocks]
-        doc = np.concatenate([np.cumsum(p[0], dtype=np.uint32) for p in parts])
-        first, second, times = (np.concatenate(x) for x in list(zip(*parts))[1:])
-        blocks = [{"batch": b["batch"], "n": b["n"]} for b in blocks]
-        del parts, table
+        del table
+        size, low = sum(b["n"] for b in blocks), 0
+        doc, times, first, second = (np.empty(size, k) for k in ("<u4", "<u4", "<u8", "<u8"))
+        for b in blocks:  # filled block by block, each packed one dropped once it is read
+            own = slice(low, low + b["n"])
+            low += b["n"]
+            gaps, first[own], second[own], times[own] = _unpack(b.pop("data"), b["n"], "<u4", "<u8", "<u8", "<u4")
+            doc[own] = np.cumsum(gaps, dtype=np.uint32)
         times_seen = np.empty(len(second), np.uint32)  # of each entry's pair, in training
         count = np.empty(len(second), np.int64)  # of its second word
         places_of = _mixed(second) >> np.uint64(32)  # a word's pairs stay together, as in the bucket itself
@@ -357,6 +372,8 @@ def _count_pairs(model, buckets: int):
             out.append(("scores", b["batch"], b["batch"], len(at), _pack(_gaps(text[at] >> 1), *sums)))
         if away:
             out += split_by_word("unseen", *(np.concatenate(x) for x in zip(*away)))
+        del first, doc, times, times_seen, count, away
+        _release()
         return _blocks(out)
 
     return run
