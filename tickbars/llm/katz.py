@@ -226,9 +226,17 @@ _NAMES = [c.split()[0] for c in _BLOCK.split(", ")]
 
 
 def _blocks(rows: list[tuple]) -> pa.Table:
+    """The blocks in chunks of about a MB, which cross over to Spark one by one in small buffers."""
     kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    columns = list(zip(*rows)) or [()] * 5
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=_NAMES)
+    chunks, size = [[]], 0
+    for row in rows:
+        chunks[-1].append(row)
+        size += len(row[4] or b"")
+        if size > 1 << 20:
+            chunks.append([])
+            size = 0
+    tables = [pa.table([pa.array(c, k) for c, k in zip(list(zip(*part)) or [()] * 5, kinds)], names=_NAMES) for part in chunks]
+    return pa.concat_tables(tables)
 
 
 def _pairs(docs: DataFrame, model, buckets: int) -> DataFrame:
