@@ -33,8 +33,8 @@ from tickbars.llm.text import open_input, open_output, partitions_for
 from tickbars.storage import new_folder
 
 _FRAME = 16
-#: Pieces and words remembered per worker; the memory starts anew when it is full.
-_REMEMBERED = 1_000_000
+#: Pieces or words that a worker remembers before it forgets those not used lately, about 200 bytes each.
+_REMEMBERED = 200_000
 _READ = 16 << 20
 
 
@@ -99,9 +99,13 @@ class Encoder:
             spelled = word.encode("utf-8", "replace").decode("latin-1").translate(letters)
             return array(self.kind, [t.id for t in model.tokenize(spelled)]).tobytes()
 
+        def piece_ids(piece: str) -> bytes:
+            words = self.WORDS.findall(piece)
+            return word_ids(piece) if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
+
         self.words = _Remembered(word_ids)
-        self.pieces = _Remembered(lambda piece: b"".join(map(self.words.__getitem__, self.WORDS.findall(piece))))
-        self.spaced = _Remembered(lambda piece: b"".join(map(self.words.__getitem__, self.WORDS.findall(" " + piece))))
+        self.pieces = _Remembered(piece_ids)
+        self.spaced = _Remembered(lambda piece: piece_ids(" " + piece))
 
     def ids(self, texts: list[str], end_id: int) -> list[bytes]:
         """Little-endian ids of each text, followed by ``end_id``."""
@@ -110,8 +114,7 @@ class Encoder:
             got = self.tokenizer.encode_batch(texts, add_special_tokens=False)
             return [array(self.kind, g.ids).tobytes() + last for g in got]
         for memory in (self.words, self.pieces, self.spaced):
-            if len(memory) > _REMEMBERED:
-                memory.clear()
+            memory.forget_unused()
         out = []
         for text in texts:
             if self.added.search(text):
@@ -123,15 +126,23 @@ class Encoder:
 
 
 class _Remembered(dict):
-    """A dict that works out a missing value once."""
+    """A dict that works out a missing value, and keeps those in use when it has grown full."""
 
     def __init__(self, make):
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
         return value
 
+    def forget_unused(self) -> None:
+        if len(self) > _REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
 
 @lru_cache(maxsize=1)
 def encoder_for(tokenizer_file: str) -> Encoder:
