@@ -34,7 +34,7 @@ from tickbars.storage import new_folder
 
 _FRAME = 16
 #: Pieces or words that a worker remembers before it forgets those not used lately, about 200 bytes each.
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 _READ = 16 << 20
 
 
