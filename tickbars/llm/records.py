@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ _FRAME = 16
 #: Pieces or words that a worker remembers before it forgets those not used lately, about 200 bytes each.
 _REMEMBERED = 400_000
 _READ = 16 << 20
+#: Characters of text that are cut into pieces at once.
+_AT_ONCE = 4 << 20
 
 
 def masked_checksum(data: bytes) -> int:
@@ -67,14 +70,16 @@ def _byte_letters() -> dict[int, str]:
 class Encoder:
     """Ids of whole texts by one tokenizer file, with the ids of repeated pieces remembered.
 
-    Byte-level BPE never merges across a single space between two visible
-    characters.  Such texts are cut there, each distinct piece is split into
-    the words of the published pattern, and only new words go through the
-    merges.  Texts that spell out an added token, such as an end-of-text mark,
-    and any other kind of tokenizer encode whole texts.
+    Byte-level BPE never merges across a space, unless it stands amid other
+    white space.  Texts are cut there, each distinct piece is split into the
+    words of the published pattern, and only new words go through the merges.
+    Texts that spell out an added token, such as an end-of-text mark, and any
+    other kind of tokenizer encode whole texts.
     """
 
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    #: The same words in visible ASCII text, found in half the time.
+    ASCII_WORDS = re.compile(r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^ A-Za-z0-9]+| +(?![^ ])| +")
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
@@ -94,13 +99,18 @@ class Encoder:
         added = [re.escape(t["content"]) for t in kinds["added_tokens"] if t["content"]]
         self.added = re.compile("|".join(added) or r"(?!)")
         letters, model = _byte_letters(), self.tokenizer.model
+        space = letters[32]
 
         def word_ids(word: str) -> bytes:
-            spelled = word.encode("utf-8", "replace").decode("latin-1").translate(letters)
+            if word.isascii() and word.isprintable():
+                spelled = word.replace(" ", space)
+            else:
+                spelled = word.encode("utf-8", "replace").decode("latin-1").translate(letters)
             return array(self.kind, [t.id for t in model.tokenize(spelled)]).tobytes()
 
         def piece_ids(piece: str) -> bytes:
-            words = self.WORDS.findall(piece)
+            plain = piece.isascii() and piece.isprintable()
+            words = (self.ASCII_WORDS if plain else self.WORDS).findall(piece)
             return word_ids(piece) if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
 
         self.words = _Remembered(word_ids)
@@ -115,14 +125,25 @@ class Encoder:
             return [array(self.kind, g.ids).tobytes() + last for g in got]
         for memory in (self.words, self.pieces, self.spaced):
             memory.forget_unused()
-        out = []
-        for text in texts:
-            if self.added.search(text):
-                out.append(array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + last)
-                continue
-            first, *rest = _pieces(text)
-            out.append(b"".join((self.pieces[first], *map(self.spaced.__getitem__, rest), last)))
-        return out
+        whole = [self.added.search(text) is not None for text in texts]
+        cut = self._ids_by_pieces([text for text, w in zip(texts, whole) if not w])
+        return [
+            (array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() if w else next(cut)) + last
+            for text, w in zip(texts, whole)
+        ]
+
+    def _ids_by_pieces(self, texts: list[str]) -> Iterator[bytes]:
+        """Looks up each distinct piece once, then lays the ids of all pieces end to end."""
+        cut = _pieces(pa.array(texts, pa.large_string()))
+        starts, pieces = cut.offsets.to_numpy(), cut.flatten()
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)  # far faster than to_pylist
+        known = pa.array(map(self.spaced.__getitem__, distinct), pa.large_binary())
+        laid = known.take(coded.indices)
+        _, ends, data = laid.buffers()
+        ends = np.frombuffer(ends, np.int64)
+        for first, low, high in zip(pieces.take(pa.array(starts[:-1])).to_pylist(), ends[starts[:-1] + 1], ends[starts[1:]]):
+            yield self.pieces[first] + data[low:high].to_pybytes()
 
 
 class _Remembered(dict):
@@ -150,11 +171,20 @@ def encoder_for(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
-def _pieces(text: str) -> list[str]:
-    """The text cut at each single space between visible characters; those spaces are left out."""
-    if re.search(r"\s\s", text) or text[:1].isspace() or text[-1:].isspace():
-        return re.split(r"(?<=\S) (?=\S)", text)
-    return text.split(" ")
+#: A space with white space, or nothing more, on both sides; and the spaces to cut at in texts that hold one.
+_AMID_SPACE = r"[\x09-\x0D\x1C-\x20\x{85}\p{Z}] (?:[\x09-\x0D\x1C-\x20\x{85}\p{Z}]|\z)"
+_CUT = re.compile(r"(?<!\s) | (?=\S)")
+
+
+def _pieces(texts: pa.Array) -> pa.Array:
+    """Each text cut at its spaces, save those amid white space; the spaces cut at are left out."""
+    amid = pc.match_substring_regex(texts, _AMID_SPACE)
+    cut = pc.split_pattern(texts.filter(pc.invert(amid)), " ")
+    if len(cut) == len(texts):
+        return cut
+    others = pa.array(map(_CUT.split, texts.filter(amid).to_pylist()), cut.type)
+    places = np.argsort(np.argsort(amid.to_numpy(zero_copy_only=False), kind="stable"))
+    return pa.concat_arrays([cut, others]).take(pa.array(places))
 
 
 def write_records(
@@ -193,8 +223,10 @@ def write_records(
         encoder, out = None, None
         place = offset = tokens = 0
         for b in batches:
-            for low in range(0, b.num_rows, 256):
-                part = b.slice(low, 256)
+            ends = np.cumsum(pc.utf8_length(b.column(1)).to_numpy().astype(np.int64))
+            starts = np.unique(ends // _AT_ONCE, return_index=True)[1]
+            for low, high in zip(starts, [*starts[1:], b.num_rows]):
+                part = b.slice(low, high - low)
                 if out is None:
                     encoder = encoder_for(tokenizer_file)
                     name = f"{path}/records/part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}.tok"
